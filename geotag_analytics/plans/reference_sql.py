@@ -395,3 +395,39 @@ TOP_DEGREE_NODES_SQL = with_reports(_EDGES + """
 SELECT CAST(row_number() OVER (ORDER BY degree DESC, id) AS INTEGER) AS rank, id, degree
 FROM node_degree ORDER BY degree DESC, id LIMIT 10
 """)
+
+STREAM_CLEAN_REPORTS_SQL = CLEANED_REPORTS_SQL
+STREAM_MONTHLY_COUNTS_SQL = with_reports(
+    "SELECT year_month, primary_type, count(*) AS complaint_count FROM r GROUP BY 1, 2"
+)
+_DISTINCT_UPDATES = "(SELECT DISTINCT ON (update_id) * FROM report_updates ORDER BY update_id)"
+_UPDATE_STATE = STATE_SQL
+STREAM_LATEST_STATUS_SQL = f"""
+SELECT record_id, update_id, CAST(updated_at AS TIMESTAMP) AS updated_at, {_UPDATE_STATE} AS state, count_reopen,
+       solve_days, CAST(last_activity AS TIMESTAMP) AS last_activity, update_count
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY updated_at DESC, update_id DESC) AS rn,
+         count(*) OVER (PARTITION BY record_id) AS update_count
+  FROM {_DISTINCT_UPDATES})
+WHERE rn = 1
+"""
+
+REPORT_UPSERT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM ({CLEANED_REPORTS_SQL})),
+u AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY updated_at DESC, update_id DESC) AS rn
+    FROM {_DISTINCT_UPDATES})
+  WHERE rn = 1),
+m AS (
+  SELECT d.record_id, d.type, d.organization, d.comment, d.coords, d.address, d.subdistrict, d.district,
+         d.province, d.timestamp, coalesce(u.count_reopen, d.count_reopen) AS count_reopen,
+         coalesce(CAST(u.last_activity AS TIMESTAMP), d.last_activity) AS last_activity,
+         coalesce(u.state_in_progress, d.state_in_progress) AS state_in_progress,
+         coalesce(u.state_waiting, d.state_waiting) AS state_waiting,
+         coalesce(u.state_done, d.state_done) AS state_done, d.lon, d.lat,
+         coalesce(u.solve_days, d.solve_days) AS solve_days, d.year, d.month, d.day, d.year_month, d.date,
+         d.complaint_types, d.num_types, d.primary_type
+  FROM d LEFT JOIN u USING (record_id))
+SELECT *, {STATE_SQL} AS state FROM m
+"""

@@ -43,6 +43,9 @@ def read_report_csv(
         source = row_number if name == "record_id" else (name if name in present else None)
         if source is None:
             cols.append(F.lit(None).cast(dtype).alias(name))
-        else:
-            cols.append(F.col(f"`{source}`").try_cast(dtype).alias(name))
+            continue
+        value = F.col(f"`{source}`")
+        # An empty field, quoted or not, is a missing value.
+        value = F.when(value != "", value)
+        cols.append(value.try_cast(dtype).alias(name))
     return raw.select(*cols)

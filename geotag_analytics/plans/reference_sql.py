@@ -431,3 +431,8 @@ m AS (
   FROM d LEFT JOIN u USING (record_id))
 SELECT *, {STATE_SQL} AS state FROM m
 """
+
+# The stored copy and the partitioned sink both read back as the cleaned table.
+CACHED_LOAD_SQL = CLEANED_REPORTS_SQL
+PARQUET_SINK_SQL = CLEANED_REPORTS_SQL
+CLEAN_LITE_REPORTS_SQL = CLEANED_LITE_REPORTS_SQL

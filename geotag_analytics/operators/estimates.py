@@ -22,16 +22,21 @@ from pyspark.sql import functions as F
 from geotag_analytics.functions import STATE_LABELS, row_hash
 
 
+def _sketchable(text: str) -> F.Column:
+    """Text with a fixed prefix: the sketch skips empty strings, which are real values here."""
+    return F.concat(F.lit("v:"), F.col(text))
+
+
 def approx_distinct_counts(reports: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per month: estimated distinct districts, tags and report ids (HLL sketches)."""
     base = reports.groupBy("year_month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("district", lg_config_k)).alias("districts_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable("district"), lg_config_k)).alias("districts_est"),
         F.hll_sketch_estimate(F.hll_sketch_agg("record_id", lg_config_k)).alias("reports_est"),
     )
     tags = (
         reports.select("year_month", F.explode("complaint_types").alias("tag"))
         .groupBy("year_month")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("tag", lg_config_k)).alias("tags_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable("tag"), lg_config_k)).alias("tags_est"))
     )
     return base.join(tags, "year_month", "left").select(
         "year_month",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from geotag_analytics.operators.clean import RAW_SCHEMA
 
-# Names under which the unnamed leading row-number column can arrive.
-ROW_NUMBER_NAMES = ("record_id", "_c0", "", "Unnamed: 0")
+# Names under which the unnamed row-number column can arrive; Spark names an
+# empty header ``_c<position>``.
+ROW_NUMBER_NAMES = ("record_id", "", "Unnamed: 0")
+_POSITIONAL = re.compile(r"_c\d+")
 
 
 def read_report_csv(
@@ -38,6 +41,8 @@ def read_report_csv(
     raw = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     present = raw.columns
     row_number = next((c for c in ROW_NUMBER_NAMES if c in present), None)
+    if row_number is None:
+        row_number = next((c for c in present if _POSITIONAL.fullmatch(c)), None)
     cols = []
     for name, dtype in RAW_SCHEMA:
         source = row_number if name == "record_id" else (name if name in present else None)

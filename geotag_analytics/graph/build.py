@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_NODE_LIMIT = 100_000
+NODES_PER_PARTITION = 50_000
+PAIRS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,16 @@ class TagGraph:
     edges: DataFrame
     top_n: int = 50
 
+    @property
+    def node_partitions(self) -> int:
+        """Partitions for tables with at most one row per node."""
+        return max(1, -(-self.top_n // NODES_PER_PARTITION))
+
+    @property
+    def pair_partitions(self) -> int:
+        """Partitions for tables with at most one row per node pair (edges, BFS levels)."""
+        return max(1, -(-(self.top_n * self.top_n) // PAIRS_PER_PARTITION))
+
 
 def tag_frequency(reports: DataFrame) -> DataFrame:
     """Occurrences of every tag in any position; repeats within a row count each time."""

@@ -30,9 +30,11 @@ def adjacency(graph: TagGraph) -> DataFrame:
 
 def bfs_levels(graph: TagGraph) -> list[DataFrame]:
     """Levels of all-source BFS: level d holds (root, node, sigma) at hop distance d."""
-    adj = checkpointed(adjacency(graph))
+    pairs = graph.pair_partitions
+    adj = checkpointed(adjacency(graph), pairs)
     level = checkpointed(
-        graph.nodes.select(F.col("id").alias("root"), F.col("id").alias("node"), F.lit(1.0).alias("sigma"))
+        graph.nodes.select(F.col("id").alias("root"), F.col("id").alias("node"), F.lit(1.0).alias("sigma")),
+        pairs,
     )
     levels = [level]
     while True:
@@ -43,7 +45,7 @@ def bfs_levels(graph: TagGraph) -> list[DataFrame]:
         )
         for previous in levels[-2:]:
             step = step.join(previous.select("root", "node"), ["root", "node"], "left_anti")
-        step = checkpointed(step)
+        step = checkpointed(step, pairs)
         if step.isEmpty():
             return levels
         levels.append(step)
@@ -75,7 +77,8 @@ def betweenness_centrality(graph: TagGraph, levels: list[DataFrame] | None = Non
         current = checkpointed(
             levels[d].join(pull, ["root", "node"], "left").select(
                 "root", "node", "sigma", (F.col("sigma") * F.coalesce("coef", F.lit(0.0))).alias("delta")
-            )
+            ),
+            graph.pair_partitions,
         )
         parts.append(current.select("node", "delta"))
         below = current
@@ -141,11 +144,12 @@ def eigenvector_centrality(
     )
     # (A + I): both directions of each edge, a self-loop once, plus the identity.
     ident = graph.nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"))
-    matrix = checkpointed(adjacency(graph).unionByName(loops).unionByName(ident))
+    matrix = checkpointed(adjacency(graph).unionByName(loops).unionByName(ident), graph.pair_partitions)
     n = graph.nodes.count()
     if n == 0:
         return graph.nodes.select("id", F.lit(0.0).alias("eigenvector"))
-    x = checkpointed(graph.nodes.select("id", F.lit(1.0 / n).alias("x")))
+    width = graph.node_partitions
+    x = checkpointed(graph.nodes.select("id", F.lit(1.0 / n).alias("x")), width)
 
     def multiply(v: DataFrame) -> DataFrame:
         return (
@@ -166,8 +170,8 @@ def eigenvector_centrality(
         chained = x
         for _ in range(k - 1):
             chained = multiply(chained)
-        before = checkpointed(normalize(chained.cache()))
-        after = checkpointed(normalize(multiply(before)))
+        before = checkpointed(normalize(chained.cache()), width)
+        after = checkpointed(normalize(multiply(before)), width)
         chained.unpersist()
         rounds += k
         change = (

@@ -136,16 +136,18 @@ def _disjoint_moves(moves: DataFrame, assign: DataFrame) -> DataFrame:
 
 
 def _local_moving(
-    vertices: DataFrame, edges: DataFrame, m: int, max_rounds: int
+    vertices: DataFrame, edges: DataFrame, m: int, max_rounds: int, widths: tuple[int, int]
 ) -> tuple[DataFrame, bool]:
-    degrees = checkpointed(_degrees(vertices, edges))
+    node_width, pair_width = widths
+    degrees = checkpointed(_degrees(vertices, edges), node_width)
     loopless = edges.where(F.col("a") != F.col("b"))
     arcs = checkpointed(
         loopless.select(F.col("a").alias("u"), F.col("b").alias("x"), "w").unionByName(
             loopless.select(F.col("b").alias("u"), F.col("a").alias("x"), "w")
-        )
+        ),
+        pair_width,
     )
-    assign = checkpointed(vertices.select("v", F.col("v").alias("c")))
+    assign = checkpointed(vertices.select("v", F.col("v").alias("c")), node_width)
     moved = False
     for _ in range(max_rounds):
         # A round's candidates are cached; only the carried assignment is
@@ -155,7 +157,7 @@ def _local_moving(
             moves.unpersist()
             break
         moved = True
-        assign = checkpointed(_apply(assign, _disjoint_moves(moves, assign)))
+        assign = checkpointed(_apply(assign, _disjoint_moves(moves, assign)), node_width)
         moves.unpersist()
     return assign, moved
 
@@ -172,21 +174,22 @@ def _contract(edges: DataFrame, assign: DataFrame) -> DataFrame:
 
 def louvain_communities(graph: TagGraph, max_levels: int = 32, max_rounds: int = 10_000) -> DataFrame:
     """(id, community) for every node; community is the lowest node index of its members."""
-    edges = checkpointed(_indexed_edges(graph))
+    widths = (graph.node_partitions, graph.pair_partitions)
+    edges = checkpointed(_indexed_edges(graph), widths[1])
     total = edges.agg(F.sum("w").alias("m")).first()["m"]
     m = int(total or 0)
-    membership = checkpointed(graph.nodes.select(F.col("idx").alias("node"), F.col("idx").alias("v")))
+    membership = checkpointed(graph.nodes.select(F.col("idx").alias("node"), F.col("idx").alias("v")), widths[0])
     if m > 0:
         vertices = membership.select("v")
         for _ in range(max_levels):
-            assign, moved = _local_moving(vertices, edges, m, max_rounds)
+            assign, moved = _local_moving(vertices, edges, m, max_rounds, widths)
             if not moved:
                 break
             membership = checkpointed(
-                membership.join(assign, "v").select("node", F.col("c").alias("v"))
+                membership.join(assign, "v").select("node", F.col("c").alias("v")), widths[0]
             )
-            edges = checkpointed(_contract(edges, assign))
-            vertices = checkpointed(assign.select(F.col("c").alias("v")).distinct())
+            edges = checkpointed(_contract(edges, assign), widths[1])
+            vertices = checkpointed(assign.select(F.col("c").alias("v")).distinct(), widths[0])
     label = membership.groupBy("v").agg(F.min("node").alias("community"))
     return (
         graph.nodes.select("id", F.col("idx").alias("node"))

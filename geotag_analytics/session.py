@@ -58,7 +58,13 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), *parts])
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the reliable checkpoint folder, cutting its lineage."""
+def checkpointed(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Materialize ``df`` to the reliable checkpoint folder, cutting its lineage.
+
+    ``partitions`` narrows the stored copy (without a shuffle) when the caller
+    knows a bound on its size, so later stages do not launch idle tasks.
+    """
     checkpoint_dir(df.sparkSession)
+    if partitions is not None:
+        df = df.coalesce(partitions)
     return df.checkpoint(eager=True)

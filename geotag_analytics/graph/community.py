@@ -65,45 +65,41 @@ def modularity_scaled(
     return int(value or 0)
 
 
-def _candidate_moves(
-    assign: DataFrame, arcs: DataFrame, degrees: DataFrame, m: int
-) -> DataFrame:
-    """Per node that can gain: (v, to, gain) with gain = 2m^2 * delta Q of moving alone."""
+def _candidate_moves(assign: DataFrame, arcs: DataFrame, degrees: DataFrame, m: int) -> DataFrame:
+    """Per node that can gain: (v, c, to, gain) with gain = 2m^2 * delta Q of moving alone.
+
+    For node u with weighted degree k in community cu, joining community X
+    scores 2m * kin(u, X) - k * D'(X), with D' the summed degree of X without
+    u; the move gains best - own.  One aggregate per node finds both.
+    """
     two_m = F.lit(2 * m).cast(EXACT)
-    cx = assign.withColumnRenamed("v", "x").withColumnRenamed("c", "cx")
+    zero = F.lit(0).cast(EXACT)
+    members = assign.join(degrees, "v")
+    tot = members.groupBy("c").agg(F.sum("k").alias("D"))
+    me = members.join(tot, "c").select(
+        F.col("v").alias("u"), F.col("c").alias("cu"), "k", F.col("D").alias("d_own")
+    )
+    cx = assign.select(F.col("v").alias("x"), F.col("c").alias("cx"))
     links = arcs.join(cx, "x").groupBy("u", "cx").agg(F.sum("w").alias("kin"))
-    me = assign.join(degrees, "v").withColumnRenamed("v", "u").withColumnRenamed("c", "cu")
-    tot = me.groupBy(F.col("cu").alias("c")).agg(F.sum("k").alias("D"))
     scored = (
         links.join(me, "u")
-        .join(tot.withColumnRenamed("c", "cx"), "cx")
-        .withColumn(
-            "d_rest", F.when(F.col("cx") == F.col("cu"), F.col("D") - F.col("k")).otherwise(F.col("D"))
-        )
-        .withColumn("score", two_m * F.col("kin") - F.col("k") * F.col("d_rest"))
-    )
-    own = (
-        me.join(tot.withColumnRenamed("c", "cu"), "cu")
-        .join(
-            scored.where(F.col("cx") == F.col("cu")).select("u", F.col("kin").alias("kin_own")), "u", "left"
-        )
+        .join(tot.select(F.col("c").alias("cx"), F.col("D").alias("d_other")), "cx")
         .select(
-            "u",
-            (two_m * F.coalesce("kin_own", F.lit(0).cast(EXACT)) - F.col("k") * (F.col("D") - F.col("k"))).alias("own"),
+            "u", "cu", "cx", "kin", "k", "d_own",
+            (two_m * F.col("kin") - F.col("k") * F.col("d_other")).alias("score"),
         )
     )
-    best = (
-        scored.where(F.col("cx") != F.col("cu"))
-        .groupBy("u")
-        .agg(
-            F.max_by("cx", F.struct(F.col("score"), -F.col("cx"))).alias("to"),
-            F.max("score").alias("best"),
-        )
+    other = F.col("cx") != F.col("cu")
+    per_node = scored.groupBy("u", "cu", "k", "d_own").agg(
+        F.max_by(F.when(other, F.col("cx")), F.when(other, F.struct(F.col("score"), -F.col("cx")))).alias("to"),
+        F.max(F.when(other, F.col("score"))).alias("best"),
+        F.sum(F.when(~other, F.col("kin"))).alias("kin_own"),
     )
+    own = two_m * F.coalesce(F.col("kin_own"), zero) - F.col("k") * (F.col("d_own") - F.col("k"))
     return (
-        best.join(own, "u")
+        per_node.withColumn("own", own)
         .where(F.col("best") > F.col("own"))
-        .select(F.col("u").alias("v"), "to", (F.col("best") - F.col("own")).alias("gain"))
+        .select(F.col("u").alias("v"), F.col("cu").alias("c"), "to", (F.col("best") - F.col("own")).alias("gain"))
     )
 
 
@@ -114,25 +110,21 @@ def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
     )
 
 
-def _disjoint_moves(moves: DataFrame, assign: DataFrame) -> DataFrame:
+def _disjoint_moves(moves: DataFrame) -> DataFrame:
     """Moves that are the best move touching both their source and their target community.
 
     Two kept moves never share a community, so their modularity gains add up
     exactly; the round's single best move is always kept.
     """
     rank = F.struct(F.col("gain"), -F.col("v"))
-    touched = (
-        moves.join(assign, "v")
-        .select("v", "gain", F.explode(F.array(F.col("c"), F.col("to"))).alias("community"))
-    )
+    touched = moves.select("v", "gain", F.explode(F.array(F.col("c"), F.col("to"))).alias("community"))
     best = touched.groupBy("community").agg(F.max_by("v", rank).alias("best_v"))
-    wins = (
-        touched.join(best, "community")
-        .groupBy("v")
-        .agg(F.min((F.col("best_v") == F.col("v")).cast("int")).alias("won"))
-        .where(F.col("won") == 1)
+    return (
+        moves.join(best.select(F.col("community").alias("c"), F.col("best_v").alias("best_from")), "c")
+        .join(best.select(F.col("community").alias("to"), F.col("best_v").alias("best_to")), "to")
+        .where((F.col("best_from") == F.col("v")) & (F.col("best_to") == F.col("v")))
+        .select("v", "to")
     )
-    return moves.join(wins, "v", "left_semi")
 
 
 def _local_moving(
@@ -157,7 +149,7 @@ def _local_moving(
             moves.unpersist()
             break
         moved = True
-        assign = checkpointed(_apply(assign, _disjoint_moves(moves, assign)), node_width)
+        assign = checkpointed(_apply(assign, _disjoint_moves(moves)), node_width)
         moves.unpersist()
     return assign, moved
 

@@ -43,6 +43,31 @@ def with_row_hash(reports: DataFrame, seed: int = 42) -> DataFrame:
     return reports.withColumn("_h", row_hash("record_id", seed))
 
 
+def _hash_prefix(hashed: DataFrame, n: int, keys: list[str]) -> DataFrame:
+    """Rows of each group in the shortest hash prefix holding at least ``n`` of them.
+
+    Hashes fall into about 129 geometric buckets (each a factor 2^(1/4) apart,
+    smaller hash, larger bucket); one aggregate counts rows per (group,
+    bucket), and the cut is the largest bucket whose cumulative count reaches
+    ``n``.  Bucketing is monotone in the hash, so the kept prefix always holds
+    a group's first ``n`` rows in (hash, record_id) order, and it holds about
+    1.2 n rows, however large the group.  The final ordering therefore never
+    gathers more than that into one task.
+    """
+    bucket = F.floor(F.lit(4.0) * (F.lit(32.0) - F.log2(F.col("_h") + 1))).cast("int")
+    rows = hashed.withColumn("_b", bucket)
+    counts = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    # At most ~129 bucket rows per group reach this window.
+    w = Window.partitionBy(*keys).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, 0)
+    cuts = (
+        counts.withColumn("_cum", F.sum("_c").over(w))
+        .groupBy(*keys)
+        .agg(F.coalesce(F.max(F.when(F.col("_cum") >= n, F.col("_b"))), F.min("_b")).alias("_cut"))
+    )
+    joined = rows.join(cuts, keys) if keys else rows.crossJoin(cuts)
+    return joined.where(F.col("_b") >= F.col("_cut")).drop("_b", "_cut")
+
+
 def sample_fraction(reports: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Rows whose seeded hash falls below ``fraction * 2^32``; a larger fraction keeps a superset."""
     if not 0 < fraction <= 1:
@@ -56,22 +81,22 @@ def sample_cap(
 ) -> DataFrame:
     """At most ``n`` rows: those first in (hash, record_id); all rows when there are fewer.
 
-    Plans as a top-k (each task keeps its best ``n`` rows), so no full sort or
-    count is needed.
+    A hash prefix of about 1.2 n rows is selected first, so the final top-k
+    orders only those, not n rows from every input partition.
     """
-    chosen = with_row_hash(period_filter(reports, period), seed)
+    chosen = _hash_prefix(with_row_hash(period_filter(reports, period), seed), n, [])
     return chosen.orderBy("_h", "record_id").limit(n).drop("_h")
 
 
 def sample_per_period(reports: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
     """Up to ``n`` rows per month, first in (hash, record_id); smaller months keep all rows.
 
-    The window is partitioned by month and Spark applies the per-group limit
-    before the shuffle, so each month sends at most ``n`` rows per task.
+    Each month is first cut to its hash prefix of about 1.2 n rows, so the
+    per-month window stays small even for a month holding a third of all rows.
     """
     w = Window.partitionBy("year_month").orderBy("_h", "record_id")
     return (
-        with_row_hash(reports, seed)
+        _hash_prefix(with_row_hash(reports, seed), n, ["year_month"])
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= n)
         .drop("_h", "_rn")

@@ -1,13 +1,21 @@
-"""Network jobs: tag counts, the co-occurrence graph, its centralities and communities."""
+"""Network jobs: tag counts, the co-occurrence graph, its centralities and communities.
+
+The Louvain partition and the centrality table of the default graph are stored
+once per input and reused, so every network table of one input uses the same
+partition and the iterative algorithms run once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geotag_analytics.graph import build, centrality, community, report
 from geotag_analytics.plans.dashboard import write_datasets
 from geotag_analytics.plans.inputs import output_dir, reports, tag_graph
 from geotag_analytics.session import checkpointed
+from geotag_analytics.sources import parquet
 
 
 def tag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +60,15 @@ def eigenvector_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centrality_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.centrality_table(tag_graph(spark, data_dir))
+    return _scores(spark, data_dir, _graph(spark, data_dir))
 
 
 def top_central_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.top_central_nodes(centrality.centrality_table(tag_graph(spark, data_dir)))
+    return centrality.top_central_nodes(_scores(spark, data_dir, _graph(spark, data_dir)))
 
 
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return community.louvain_communities(tag_graph(spark, data_dir))
+    return _graph_and_partition(spark, data_dir)[1]
 
 
 def graph_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +83,33 @@ def top_degree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.top_degree_nodes(tag_graph(spark, data_dir))
 
 
-def _graph_and_partition(spark: SparkSession, data_dir: str) -> tuple[build.TagGraph, DataFrame]:
+def _stored(spark: SparkSession, data_dir: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A derived graph table, computed once per input and reused while complete.
+
+    The folder is keyed by the input (see ``output_dir``), so every job over
+    the same reports sees the same partition and scores.
+    """
+    path = f"{output_dir(spark, data_dir, 'graph_tables')}/{name}"
+    if not parquet.is_complete(spark, path):
+        result = compute()
+        parquet.parquet_sink(result, path, partition_by=None)
+        return parquet.read_stored(spark, path, result.schema)
+    return spark.read.parquet(path)
+
+
+def _graph(spark: SparkSession, data_dir: str) -> build.TagGraph:
     graph = tag_graph(spark, data_dir)
-    graph = build.TagGraph(checkpointed(graph.nodes), checkpointed(graph.edges), graph.top_n)
-    return graph, checkpointed(community.louvain_communities(graph))
+    return build.TagGraph(checkpointed(graph.nodes), checkpointed(graph.edges), graph.top_n)
+
+
+def _graph_and_partition(spark: SparkSession, data_dir: str) -> tuple[build.TagGraph, DataFrame]:
+    graph = _graph(spark, data_dir)
+    parts = _stored(spark, data_dir, "louvain_v1_top50_min5", lambda: community.louvain_communities(graph))
+    return graph, parts
+
+
+def _scores(spark: SparkSession, data_dir: str, graph: build.TagGraph) -> DataFrame:
+    return _stored(spark, data_dir, "centrality_v1_top50_min5", lambda: centrality.centrality_table(graph))
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +130,7 @@ def graph_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph once, score and partition it once, and write every network table."""
     graph, parts = _graph_and_partition(spark, data_dir)
-    scores = checkpointed(centrality.centrality_table(graph))
+    scores = _scores(spark, data_dir, graph)
     datasets = {
         "graph_stats": report.graph_stats(graph, parts),
         "top_degree_nodes": build.top_degree_nodes(graph),

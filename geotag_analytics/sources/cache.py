@@ -21,7 +21,7 @@ from geotag_analytics.session import storage_path
 from geotag_analytics.sources.parquet import is_complete, parquet_sink, read_stored
 
 # Bumped whenever the cleaning rules change, so old copies are not reused.
-CLEANING_VERSION = "1"
+CLEANING_VERSION = "2"
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:

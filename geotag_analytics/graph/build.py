@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from geotag_analytics.operators.scalars import with_scalars
 
 BROADCAST_NODE_LIMIT = 100_000
 NODES_PER_PARTITION = 50_000
@@ -152,13 +153,13 @@ def graph_size(graph: TagGraph) -> DataFrame:
     """One row: n nodes and m edges."""
     n = graph.nodes.agg(F.count(F.lit(1)).alias("n"))
     m = graph.edges.agg(F.count(F.lit(1)).alias("m"))
-    return n.crossJoin(m)
+    return with_scalars(n, m)
 
 
 def degree_centrality(graph: TagGraph) -> DataFrame:
     """degree / (n - 1), and 1 for the single node of a one-node graph."""
     size = graph_size(graph).select("n")
-    return node_degree(graph).crossJoin(size).select(
+    return with_scalars(node_degree(graph), size).select(
         "id",
         F.when(F.col("n") == 1, F.lit(1.0))
         .otherwise(F.col("degree") / (F.col("n") - 1))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geotag_analytics.graph.build import TagGraph, degree_centrality, graph_size
 from geotag_analytics.session import checkpointed
+from geotag_analytics.operators.scalars import with_scalars
 
 
 def adjacency(graph: TagGraph) -> DataFrame:
@@ -93,7 +94,7 @@ def betweenness_centrality(graph: TagGraph, levels: list[DataFrame] | None = Non
     else:
         nodes = nodes.withColumn("raw", F.lit(None).cast("double"))
     n = F.col("n")
-    return nodes.crossJoin(size).select(
+    return with_scalars(nodes, size).select(
         F.col("node").alias("id"),
         F.when(n <= 2, F.lit(0.0))
         .otherwise(F.coalesce("raw", F.lit(0.0)) / ((n - 1) * (n - 2)))
@@ -113,9 +114,7 @@ def closeness_centrality(graph: TagGraph, levels: list[DataFrame] | None = None)
     size = graph_size(graph).select("n")
     r, D, n = F.col("r"), F.col("D"), F.col("n")
     return (
-        graph.nodes.select(F.col("id").alias("root"))
-        .join(reach, "root", "left")
-        .crossJoin(size)
+        with_scalars(graph.nodes.select(F.col("id").alias("root")).join(reach, "root", "left"), size)
         .select(
             F.col("root").alias("id"),
             F.when(r.isNull() | (r == 0) | (n <= 1), F.lit(0.0))
@@ -160,7 +159,7 @@ def eigenvector_centrality(
 
     def normalize(v: DataFrame) -> DataFrame:
         norm = v.agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
-        return v.crossJoin(norm).select("id", (F.col("x") / F.col("norm")).alias("x"))
+        return with_scalars(v, norm).select("id", (F.col("x") / F.col("norm")).alias("x"))
 
     # Scaling commutes with A + I, so a chunk of rounds multiplies k - 1 times
     # and normalizes once; the last round is kept apart to measure the change.

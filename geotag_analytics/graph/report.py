@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotag_analytics.graph.build import TagGraph, density_expr, graph_size, node_degree
+from geotag_analytics.operators.scalars import with_scalars
 
 
 def graph_stats(graph: TagGraph, communities: DataFrame) -> DataFrame:
     """One row: nodes, edges, density, mean degree 2m / n (null without nodes), communities."""
     n, m = F.col("n"), F.col("m")
     count = communities.agg(F.count_distinct("community").alias("communities"))
-    return graph_size(graph).crossJoin(count).select(
+    return with_scalars(graph_size(graph), count).select(
         n.cast("bigint").alias("nodes"),
         m.cast("bigint").alias("edges"),
         density_expr().alias("density"),

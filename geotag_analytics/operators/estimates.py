@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotag_analytics.functions import STATE_LABELS, row_hash
+from geotag_analytics.operators.scalars import with_scalars
 
 
 def _sketchable(text: str) -> F.Column:
@@ -116,9 +117,7 @@ def predict_solve_days(reports: DataFrame, holdout: float = 0.2, seed: int = 42)
     """Expected solve days for every distinct report id, learned from finished reports."""
     per_type, overall = fit_solve_days(training_rows(reports, holdout, seed))
     scored = (
-        reports.select("record_id", "primary_type")
-        .join(per_type, "primary_type", "left")
-        .crossJoin(overall)
+        with_scalars(reports.select("record_id", "primary_type").join(per_type, "primary_type", "left"), overall)
         .select("record_id", F.greatest(F.coalesce("typed", "overall"), F.lit(0.0)).alias("p"))
     )
     return scored.groupBy("record_id").agg(F.avg("p").alias("predicted_solve_days"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotag_analytics.functions import row_hash
+from geotag_analytics.operators.scalars import with_scalars
 
 ALL_TYPES = "ALL"
 
@@ -64,7 +65,7 @@ def _hash_prefix(hashed: DataFrame, n: int, keys: list[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.coalesce(F.max(F.when(F.col("_cum") >= n, F.col("_b"))), F.min("_b")).alias("_cut"))
     )
-    joined = rows.join(cuts, keys) if keys else rows.crossJoin(cuts)
+    joined = rows.join(cuts, keys) if keys else with_scalars(rows, cuts)
     return joined.where(F.col("_b") >= F.col("_cut")).drop("_b", "_cut")
 
 

@@ -17,6 +17,7 @@ from geotag_analytics.functions import UNKNOWN, grid_cell
 from geotag_analytics.operators.selection import latest_periods, period_filter, sample_cap, sample_per_period
 from geotag_analytics.operators.summary import ranked_counts
 from geotag_analytics.operators.temporal import profile
+from geotag_analytics.operators.scalars import with_scalars
 
 # Marker colour classes, given to the most frequent primary types in rank order.
 PALETTE = (
@@ -90,7 +91,7 @@ def district_join(reports: DataFrame, stats: DataFrame | None = None) -> DataFra
 def max_normalize(df: DataFrame, value: str = "complaint_count", out: str = "intensity") -> DataFrame:
     """Divide ``value`` by its largest value over the table (one-row maximum, cross-joined)."""
     top = df.agg(F.max(value).alias("_max"))
-    return df.crossJoin(top).withColumn(out, F.col(value) / F.col("_max")).drop("_max")
+    return with_scalars(df, top).withColumn(out, F.col(value) / F.col("_max")).drop("_max")
 
 
 def district_bubbles(reports: DataFrame, stats: DataFrame | None = None) -> DataFrame:

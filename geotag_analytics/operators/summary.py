@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotag_analytics.operators.selection import ALL_TYPES, outlier_filter, sample_fraction, type_filter
+from geotag_analytics.operators.scalars import with_scalars
 
 
 def ranked_counts(df: DataFrame, key: str, k: int, count_name: str = "complaint_count") -> DataFrame:
@@ -51,7 +52,7 @@ def summary_stats(reports: DataFrame, top_k: int = 10) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(_count_map("state", "n").alias("state_distribution"))
     )
-    return _overview(reports).crossJoin(top).crossJoin(states).select(
+    return with_scalars(_overview(reports), top, states).select(
         "total_complaints", "start_date", "end_date", "top_types", "avg_solve_days",
         "reopen_rate", "districts", "state_distribution",
     )
@@ -82,7 +83,7 @@ def headline_metrics(reports: DataFrame) -> DataFrame:
         F.min_by("primary_type", F.struct(-F.col("n"), F.col("primary_type"))).alias("top_type"),
     )
     districts = reports.agg(F.count_distinct("district").alias("districts"))
-    return cards.crossJoin(districts).select("total_complaints", "districts", "avg_solve_days", "top_type")
+    return with_scalars(cards, districts).select("total_complaints", "districts", "avg_solve_days", "top_type")
 
 
 def state_distribution(reports: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def state_distribution(reports: DataFrame) -> DataFrame:
     counts = reports.groupBy("state").agg(F.count(F.lit(1)).alias("complaint_count"))
     total = counts.agg(F.sum("complaint_count").alias("_total"))
     return (
-        counts.crossJoin(total)
+        with_scalars(counts, total)
         .select("state", "complaint_count", (100.0 * F.col("complaint_count") / F.col("_total")).alias("percentage"))
         .orderBy(F.desc("complaint_count"), "state")
     )
@@ -102,7 +103,7 @@ def top_types(reports: DataFrame, k: int = 10) -> DataFrame:
     total = reports.agg(F.count(F.lit(1)).alias("_all"))
     kept = top.agg(F.sum("complaint_count").alias("_top"))
     return (
-        top.crossJoin(total).crossJoin(kept)
+        with_scalars(top, total, kept)
         .select(
             F.col("rank").cast("int").alias("rank"),
             "primary_type",

@@ -245,16 +245,32 @@ SELECT CAST(row_number() OVER (ORDER BY complaint_count DESC, district) AS INTEG
 FROM (SELECT district, count(*) AS complaint_count FROM r WHERE district IS NOT NULL GROUP BY 1
       ORDER BY complaint_count DESC, district LIMIT 15)
 """)
-SUMMARY_STATS_SQL = with_reports("""
+def _summary(rows: str) -> str:
+    """Summary statistics of the rows named ``rows`` (a CTE)."""
+    return f"""
 SELECT count(*) AS total_complaints, strftime(min(timestamp), '%Y-%m-%d') AS start_date,
        strftime(max(timestamp), '%Y-%m-%d') AS end_date,
        (SELECT map_from_entries(list((primary_type, n))) FROM (
-          SELECT primary_type, count(*) AS n FROM r GROUP BY 1 ORDER BY n DESC, primary_type LIMIT 10)) AS top_types,
+          SELECT primary_type, count(*) AS n FROM {rows} GROUP BY 1 ORDER BY n DESC, primary_type LIMIT 10))
+         AS top_types,
        avg(solve_days) AS avg_solve_days, avg(CASE WHEN count_reopen > 0 THEN 1.0 ELSE 0.0 END) AS reopen_rate,
        count(DISTINCT district) AS districts,
-       (SELECT map_from_entries(list((state, n))) FROM (SELECT state, count(*) AS n FROM r GROUP BY 1))
+       (SELECT map_from_entries(list((state, n))) FROM (SELECT state, count(*) AS n FROM {rows} GROUP BY 1))
          AS state_distribution
-FROM r
+FROM {rows}
+"""
+
+
+SUMMARY_STATS_SQL = with_reports(_summary("r"))
+QUICK_STATS_SQL = with_reports(f"""
+, s AS (SELECT * FROM r WHERE {_HASH} < 0.01 * 4294967296),
+q AS ({_summary("s")})
+SELECT *,
+       map_from_entries(list_transform(map_entries(top_types),
+                        lambda e: {{'key': e.key, 'value': e.value / total_complaints}})) AS top_share,
+       map_from_entries(list_transform(map_entries(state_distribution),
+                        lambda e: {{'key': e.key, 'value': e.value / total_complaints}})) AS state_share
+FROM q
 """)
 
 GRID_SNAP_SQL = with_reports("""
@@ -436,3 +452,34 @@ SELECT *, {STATE_SQL} AS state FROM m
 CACHED_LOAD_SQL = CLEANED_REPORTS_SQL
 PARQUET_SINK_SQL = CLEANED_REPORTS_SQL
 CLEAN_LITE_REPORTS_SQL = CLEANED_LITE_REPORTS_SQL
+
+
+def _row_counts(datasets: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS dataset, count(*) AS row_count FROM ({statement})"
+        for name, statement in datasets.items()
+    )
+
+
+DASHBOARD_REFRESH_SQL = _row_counts(
+    {
+        "headline_metrics": HEADLINE_METRICS_SQL,
+        "distinct_periods": DISTINCT_PERIODS_SQL,
+        "top_types_k20": _top_types(20),
+        "top_types_k10": TOP_TYPES_SQL,
+        "monthly_counts": MONTHLY_COUNTS_SQL,
+        "top_districts": TOP_DISTRICTS_SQL,
+        "state_distribution": STATE_DISTRIBUTION_SQL,
+        "solve_time_histogram": SOLVE_TIME_HISTOGRAM_SQL,
+    }
+)
+MAP_EXPORT_SQL = _row_counts(
+    {
+        "marker_points": MARKER_POINTS_SQL,
+        "marker_clusters": MARKER_CLUSTERS_SQL,
+        "heat_points": HEAT_POINTS_SQL,
+        "density_surface": DENSITY_SURFACE_SQL,
+        "timeline_features": TIMELINE_FEATURES_SQL,
+        "district_bubbles": DISTRICT_BUBBLES_SQL,
+    }
+)

@@ -18,12 +18,13 @@ JOBS = {
         "period_filter", "type_filter", "outlier_filter", "sample_fraction", "sample_cap", "distinct_periods",
         "summary_stats", "headline_metrics", "resample_month", "resample_week", "resample_day",
         "monthly_counts", "state_distribution", "solve_time_histogram", "top_types", "top_districts",
+        "quick_stats", "dashboard_refresh",
     ],
     maps: [
         "grid_snap", "spatial_grid", "district_stats", "district_centres", "district_join", "max_normalize",
         "district_bubbles", "heat_points", "density_surface", "marker_clusters", "category_rank",
         "category_lookup", "report_labels", "sample_per_period", "latest_periods", "marker_points",
-        "timeline_features",
+        "timeline_features", "map_export",
     ],
     network: [
         "tag_frequency", "tag_cooccurrence", "edge_semi_join", "build_graph", "network_payload", "node_degree",

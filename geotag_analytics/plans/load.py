@@ -76,11 +76,10 @@ def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = clean.dedupe_reports(reports(spark, data_dir))
     key = input_fingerprint(spark, table_path(data_dir, UPDATES))
-    target = output_dir(spark, data_dir, "reports_current") + f"/updates={key}"
-    if not parquet.is_complete(spark, target):
-        merged = updates.apply_updates(base, read_table(spark, data_dir, UPDATES))
-        parquet.parquet_sink(merged, target)
-    return parquet.read_stored(spark, target, base.schema)
+    root = output_dir(spark, data_dir, "reports_current") + f"/updates={key}"
+    merged = updates.apply_updates(base, read_table(spark, data_dir, UPDATES))
+    built = parquet.build_once(spark, root, lambda: merged, partition_by="year_month")
+    return parquet.read_stored(spark, built, base.schema)
 
 
 def bounds_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,12 +89,8 @@ def _stored(spark: SparkSession, data_dir: str, name: str, compute: Callable[[],
     The folder is keyed by the input (see ``output_dir``), so every job over
     the same reports sees the same partition and scores.
     """
-    path = f"{output_dir(spark, data_dir, 'graph_tables')}/{name}"
-    if not parquet.is_complete(spark, path):
-        result = compute()
-        parquet.parquet_sink(result, path, partition_by=None)
-        return parquet.read_stored(spark, path, result.schema)
-    return spark.read.parquet(path)
+    root = f"{output_dir(spark, data_dir, 'graph_tables')}/{name}"
+    return spark.read.parquet(parquet.build_once(spark, root, compute))
 
 
 def _graph(spark: SparkSession, data_dir: str) -> build.TagGraph:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from geotag_analytics.operators.clean import DEFAULT_BOX, CityBox, clean_reports
 from geotag_analytics.operators.selection import sample_fraction
 from geotag_analytics.session import storage_path
-from geotag_analytics.sources.parquet import is_complete, parquet_sink, read_stored
+from geotag_analytics.sources.parquet import build_once, read_stored
 
 # Bumped whenever the cleaning rules change, so old copies are not reused.
 CLEANING_VERSION = "2"
@@ -59,17 +59,15 @@ def cached_load(
 ) -> DataFrame:
     """The cleaned report table for the raw input at ``path``, built once and reused.
 
-    A complete stored copy for the same input and options is read back unless
-    ``refresh`` is set; otherwise the table is rebuilt and stored (replacing any
-    earlier or interrupted copy).  ``fraction`` samples the loaded rows.
+    The newest complete stored copy for the same input and options is read
+    back unless ``refresh`` is set; otherwise the table is rebuilt into a new
+    copy (an interrupted copy is never read).  ``fraction`` samples the loaded
+    rows.
     """
     read = reader or (lambda s, p: s.read.parquet(p))
-    target = store or storage_path(spark, "clean_reports", cache_key(spark, path, box))
-    if refresh or not is_complete(spark, target):
-        cleaned = clean_reports(read(spark, path), box)
-        schema: StructType = cleaned.schema
-        parquet_sink(cleaned, target)
-    else:
-        schema = clean_reports(read(spark, path), box).schema
-    reports = read_stored(spark, target, schema)
+    root = store or storage_path(spark, "clean_reports", cache_key(spark, path, box))
+    cleaned = clean_reports(read(spark, path), box)
+    schema: StructType = cleaned.schema
+    built = build_once(spark, root, lambda: cleaned, refresh=refresh, partition_by="year_month")
+    reports = read_stored(spark, built, schema)
     return sample_fraction(reports, fraction, seed) if fraction is not None else reports

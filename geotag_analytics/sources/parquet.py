@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from geotag_analytics.sources.tables import path_exists
 
@@ -28,3 +34,38 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table back with its original column order and types."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def latest_complete(spark: SparkSession, root: str) -> str | None:
+    """The newest finished build under ``root``, from its append-only commit log."""
+    try:
+        commits = spark.read.schema("path string").json(f"{root.rstrip('/')}/commits")
+        return commits.agg(F.max("path").alias("p")).first()["p"]
+    except AnalysisException:
+        return None
+
+
+def build_once(
+    spark: SparkSession,
+    root: str,
+    compute: Callable[[], DataFrame],
+    refresh: bool = False,
+    partition_by: str | None = None,
+) -> str:
+    """Path of a finished build of ``compute()`` under ``root``, writing one if needed.
+
+    Every build writes its own time-ordered attempt folder, so jobs that start
+    together on a cold store never overwrite each other.  Only after the data
+    write has committed is the attempt appended to ``commits`` (a JSON log to
+    which concurrent builders append separate files); readers take the newest
+    committed attempt, so an interrupted build is never chosen.  ``refresh``
+    writes a newer attempt.
+    """
+    found = None if refresh else latest_complete(spark, root)
+    if found is not None:
+        return found
+    target = f"{root.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    parquet_sink(compute(), target, partition_by)
+    record = spark.createDataFrame([(target,)], "path string").coalesce(1)
+    record.write.mode("append").json(f"{root.rstrip('/')}/commits")
+    return target

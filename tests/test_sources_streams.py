@@ -10,7 +10,7 @@ from geotag_analytics.operators.clean import clean_reports
 from geotag_analytics.operators.updates import apply_updates, latest_status
 from geotag_analytics.sources.cache import cached_load
 from geotag_analytics.sources.csv import read_report_csv
-from geotag_analytics.sources.parquet import is_complete, parquet_sink
+from geotag_analytics.sources.parquet import is_complete, latest_complete, parquet_sink
 from geotag_analytics.streaming.jobs import stream_clean_reports, stream_latest_status, stream_monthly_counts
 from tests.helpers import rows_equal
 
@@ -41,19 +41,22 @@ def test_cached_load_reuses_complete_copy_only(spark, sf001, scratch):
     path = f"{sf001}/complaint_reports.parquet"
     store = f"{scratch}/store"
     cold = cached_load(spark, path, store=store).collect()
-    assert is_complete(spark, store)
+    first = latest_complete(spark, store)
+    assert first is not None and is_complete(spark, first)
     warm = cached_load(spark, path, store=store)
+    assert latest_complete(spark, store) == first
     assert rows_equal(cold, warm.collect())[0]
-    # A rebuild replaces the stored files, so earlier lazy reads of them are not reused.
     rebuilt = cached_load(spark, path, store=store, refresh=True)
+    assert latest_complete(spark, store) > first
     assert rows_equal(cold, rebuilt.collect())[0]
     sampled = cached_load(spark, path, store=store, fraction=0.1)
     assert rows_equal(sampled.collect(), cached_load(spark, path, store=store, fraction=0.1).collect())[0]
-    # A folder without the completion marker is never read: it is rebuilt.
+    # An attempt without the completion marker is never read: a new copy is built.
     broken = f"{scratch}/broken"
-    spark.range(3).write.parquet(f"{broken}/year_month=2020-01")
-    assert not is_complete(spark, broken)
+    spark.range(3).write.parquet(f"{broken}/attempt=99999999999999999999-dead/year_month=2020-01")
+    assert latest_complete(spark, broken) is None
     assert cached_load(spark, path, store=broken).count() == len(cold)
+    assert "dead" not in latest_complete(spark, broken)
 
 
 def test_parquet_sink_overwrites(spark, sf001, scratch):

@@ -19,7 +19,7 @@ from geotag_analytics.functions import (
     primary_tag as primary_tag_column,
 )
 from geotag_analytics.operators import clean, updates
-from geotag_analytics.plans.inputs import LITE, UPDATES, output_dir, raw_reports, reports
+from geotag_analytics.plans.inputs import LITE, REPORTS, UPDATES, output_dir, raw_reports, reports
 from geotag_analytics.sources import parquet
 from geotag_analytics.session import use_utc
 from geotag_analytics.sources.cache import cached_load as load_cached
@@ -35,7 +35,7 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def cached_load(spark: SparkSession, data_dir: str, refresh: bool = False, fraction: float | None = None) -> DataFrame:
     """The cleaned table through the keyed store, optionally rebuilt or sampled."""
     use_utc(spark)
-    return load_cached(spark, table_path(data_dir, "complaint_reports"), refresh=refresh, fraction=fraction)
+    return load_cached(spark, table_path(data_dir, REPORTS), refresh=refresh, fraction=fraction)
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:

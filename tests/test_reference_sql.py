@@ -66,3 +66,24 @@ def test_caps_bind_at_larger_scale(spark, data_root, name):
     want = con.execute(getattr(reference_sql, f"{name.upper()}_SQL")).fetchall()
     ok, why = rows_equal(got, want)
     assert ok, f"{name}: {why}"
+
+
+ODD_CASES = [
+    (load, "clean_reports"), (load, "quarantine_rejects"), (load, "dedupe_reports"), (load, "report_upsert"),
+    (load, "clean_lite_reports"), (dashboard, "summary_stats"), (dashboard, "resample_day"),
+    (maps, "district_bubbles"), (maps, "sample_per_period"), (network, "tag_cooccurrence"),
+    (streams, "stream_latest_status"),
+]
+
+
+@pytest.mark.parametrize("module,name", ODD_CASES, ids=[n for _, n in ODD_CASES])
+def test_odd_rows_match_reference_sql(spark, data_root, module, name):
+    """The small tables full of nulls, repeated rows and repeated keys give the same rows."""
+    odd = f"{data_root}/odd"
+    con = duckdb.connect()
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{odd}/{table}.parquet')")
+    got = getattr(module, name)(spark, odd).collect()
+    want = con.execute(getattr(reference_sql, f"{name.upper()}_SQL")).fetchall()
+    ok, why = rows_equal(got, want)
+    assert ok, f"{name}: {why}"

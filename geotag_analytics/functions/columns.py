@@ -52,9 +52,13 @@ def parse_instant(c: Column | str) -> Column:
 
 
 def parse_decimal(c: Column | str) -> Column:
-    """Read trimmed text as a decimal number (sign, fraction, exponent); else null."""
+    """Read trimmed text as a decimal number (sign, fraction, exponent); else null.
+
+    A number too large for a double (such as 1e999) is null, not infinity.
+    """
     s = strip_space(_col(c).cast("string"))
-    return F.when(s.rlike(_NUMBER_PATTERN), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(_NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_reopen_count(c: Column | str) -> Column:

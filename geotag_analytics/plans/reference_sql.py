@@ -44,7 +44,10 @@ def _instant(expr: str) -> str:
 
 def _decimal(expr: str) -> str:
     t = _strip(f"CAST({expr} AS VARCHAR)")
-    return f"CASE WHEN regexp_full_match({t}, '{_NUMBER_SHAPE}') THEN try_cast({t} AS DOUBLE) END"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '{_NUMBER_SHAPE}') AND isfinite(try_cast({t} AS DOUBLE)) "
+        f"THEN try_cast({t} AS DOUBLE) END"
+    )
 
 
 def _tags(expr: str) -> str:

@@ -21,7 +21,7 @@ from geotag_analytics.session import storage_path
 from geotag_analytics.sources.parquet import build_once, read_stored
 
 # Bumped whenever the cleaning rules change, so old copies are not reused.
-CLEANING_VERSION = "2"
+CLEANING_VERSION = "3"
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:

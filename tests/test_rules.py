@@ -59,7 +59,7 @@ def test_parse_instant(spark, text, expected):
 @pytest.mark.parametrize(
     "text,solve,reopen",
     [("1.0", 1.0, 1), ("abc", None, 0), ("12.5", 12.5, 12), ("NA", None, 0), ("NaN", None, 0), ("", None, 0),
-     (None, None, 0), (" -2 ", -2.0, -2), ("1e2", 100.0, 100), ("Infinity", None, 0)],
+     (None, None, 0), (" -2 ", -2.0, -2), ("1e2", 100.0, 100), ("Infinity", None, 0), ("1e999", None, 0)],
 )
 def test_coerce_numeric(spark, text, solve, reopen):
     row = spark.createDataFrame([(text,)], "t string").select(

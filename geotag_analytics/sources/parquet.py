@@ -17,9 +17,14 @@ from geotag_analytics.sources.tables import path_exists
 def parquet_sink(df: DataFrame, path: str, partition_by: str | None = "year_month") -> None:
     """Write ``df`` as Snappy Parquet, one folder per ``partition_by`` value, replacing ``path``.
 
-    Spark's committer writes ``_SUCCESS`` only after every task has committed,
-    so a reader can tell a finished table from an interrupted write.
+    Rows are rebalanced on the partition column first, so each folder gets a
+    few files of the advisory size instead of one small file from every input
+    task; adaptive execution splits a month that holds a large share of the
+    rows.  Spark's committer writes ``_SUCCESS`` only after every task has
+    committed, so a reader can tell a finished table from an interrupted write.
     """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from geotag_analytics.functions import STATE_FLAGS, decode_state
 from geotag_analytics.operators.clean import clean_reports
 from geotag_analytics.sources.parquet import read_stored
-from geotag_analytics.streaming.sinks import batch_writer, current_rows
+from geotag_analytics.streaming.sinks import batch_writer, compact, current_rows, latest_snapshot_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,6 +27,14 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def _compact_if_long(spark: SparkSession, query, table: str, keys: list[str], schema: str, every: int) -> None:
+    """Snapshot the upsert log once ``every`` batches have accumulated since the last snapshot."""
+    progress = query.lastProgress
+    last = progress.get("batchId") if progress else None
+    if last is not None and last - latest_snapshot_batch(spark, table) >= every:
+        compact(spark, table, keys, schema)
+
+
 def _file_stream(spark: SparkSession, source: str, pattern: str | None, max_files: int | None) -> DataFrame:
     static = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
     schema = static.parquet(source).schema
@@ -76,6 +84,7 @@ def stream_monthly_counts(
     checkpoint: str,
     pattern: str | None = None,
     max_files: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Running report counts per (month, primary type), late reports included.
 
@@ -96,9 +105,16 @@ def stream_monthly_counts(
         .start()
     )
     query.awaitTermination()
-    return current_rows(spark, table, ["year_month", "primary_type"], MONTHLY_COUNT_SCHEMA)
+    keys = ["year_month", "primary_type"]
+    _compact_if_long(spark, query, table, keys, MONTHLY_COUNT_SCHEMA, compact_every)
+    return current_rows(spark, table, keys, MONTHLY_COUNT_SCHEMA)
 
 
+LATEST_UPDATE_SCHEMA = (
+    "record_id long, update_id long, updated_at timestamp, state_in_progress double, "
+    "state_waiting double, state_done double, count_reopen long, solve_days double, "
+    "last_activity timestamp, update_count long"
+)
 STATUS_SCHEMA = (
     "record_id long, update_id long, updated_at timestamp, state string, count_reopen long, "
     "solve_days double, last_activity timestamp, update_count long"
@@ -112,6 +128,7 @@ def stream_latest_status(
     checkpoint: str,
     pattern: str | None = None,
     max_files: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Each report's latest status from a stream of at-least-once, out-of-order updates.
 
@@ -136,12 +153,8 @@ def stream_latest_status(
         .start()
     )
     query.awaitTermination()
-    raw_schema = (
-        "record_id long, update_id long, updated_at timestamp, state_in_progress double, "
-        "state_waiting double, state_done double, count_reopen long, solve_days double, "
-        "last_activity timestamp, update_count long"
-    )
-    rows = current_rows(spark, table, ["record_id"], raw_schema)
+    _compact_if_long(spark, query, table, ["record_id"], LATEST_UPDATE_SCHEMA, compact_every)
+    rows = current_rows(spark, table, ["record_id"], LATEST_UPDATE_SCHEMA)
     return latest_status_view(rows)
 
 

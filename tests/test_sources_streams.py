@@ -133,3 +133,23 @@ def test_upsert_is_idempotent(spark, sf001):
     assert rows_equal(once.collect(), twice.collect())[0]
     shuffled = apply_updates(reports, updates.orderBy(F.rand(3)).repartition(5))
     assert rows_equal(once.collect(), shuffled.collect())[0]
+
+
+def test_compacted_log_gives_the_same_rows(spark, sf001, scratch):
+    from geotag_analytics.streaming.jobs import LATEST_UPDATE_SCHEMA
+    from geotag_analytics.streaming.sinks import compact, current_rows, latest_snapshot_batch
+
+    updates = spark.read.parquet(f"{sf001}/report_updates.parquet")
+    _split(spark, updates, "record_id", f"{scratch}/source", 4, f"{scratch}/tmp")
+    table = f"{scratch}/t"
+    before = stream_latest_status(spark, f"{scratch}/source", table, f"{scratch}/c", max_files=1).collect()
+    compact(spark, table, ["record_id"], LATEST_UPDATE_SCHEMA)
+    assert latest_snapshot_batch(spark, table) == 3
+    after = stream_latest_status(spark, f"{scratch}/source", table, f"{scratch}/c", max_files=1).collect()
+    assert rows_equal(before, after)[0]
+    # More updates after the snapshot are combined with it.
+    _write_file(updates.limit(40), f"{scratch}/tmp/late", f"{scratch}/source/late.parquet")
+    later = stream_latest_status(spark, f"{scratch}/source", table, f"{scratch}/c", max_files=1)
+    assert rows_equal(later.collect(), latest_status(updates).collect())[0]
+    rows = current_rows(spark, table, ["record_id"], LATEST_UPDATE_SCHEMA)
+    assert rows.count() == updates.select("record_id").distinct().count()

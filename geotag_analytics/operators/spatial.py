@@ -1,9 +1,9 @@
 """Map datasets over the cleaned report table: grids, districts, heat, clusters, markers.
 
 Positions are grouped on integer cell indices (never on floating grid
-coordinates), so cells are exact and the same on every executor.  Anything
-broadcast here is bounded by a parameter (the colour ranking holds at most 15
-rows, the density kernel (2r + 1)^2 offsets), never by the data.
+coordinates), so cells are exact and the same on every executor.  What is
+broadcast or inlined here is bounded by a parameter, never by the data: the
+colour ranking holds at most 15 rows and the density kernel (2r + 1)^2 offsets.
 """
 
 from __future__ import annotations

@@ -131,13 +131,15 @@ def _local_moving(
     vertices: DataFrame, edges: DataFrame, m: int, max_rounds: int, widths: tuple[int, int]
 ) -> tuple[DataFrame, bool]:
     node_width, pair_width = widths
-    degrees = checkpointed(_degrees(vertices, edges), node_width)
+    # Both are one step from the checkpointed edges, so caching them is enough:
+    # a lost block is recomputed from the checkpoint, not from the reports.
+    degrees = _degrees(vertices, edges).coalesce(node_width).cache()
     loopless = edges.where(F.col("a") != F.col("b"))
-    arcs = checkpointed(
-        loopless.select(F.col("a").alias("u"), F.col("b").alias("x"), "w").unionByName(
-            loopless.select(F.col("b").alias("u"), F.col("a").alias("x"), "w")
-        ),
-        pair_width,
+    arcs = (
+        loopless.select(F.col("a").alias("u"), F.col("b").alias("x"), "w")
+        .unionByName(loopless.select(F.col("b").alias("u"), F.col("a").alias("x"), "w"))
+        .coalesce(pair_width)
+        .cache()
     )
     assign = checkpointed(vertices.select("v", F.col("v").alias("c")), node_width)
     moved = False
@@ -151,6 +153,8 @@ def _local_moving(
         moved = True
         assign = checkpointed(_apply(assign, _disjoint_moves(moves)), node_width)
         moves.unpersist()
+    degrees.unpersist()
+    arcs.unpersist()
     return assign, moved
 
 

@@ -48,15 +48,15 @@ def degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def betweenness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.betweenness_centrality(tag_graph(spark, data_dir))
+    return _scores(spark, data_dir, _graph(spark, data_dir)).select("id", "betweenness")
 
 
 def closeness_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.closeness_centrality(tag_graph(spark, data_dir))
+    return _scores(spark, data_dir, _graph(spark, data_dir)).select("id", "closeness")
 
 
 def eigenvector_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.eigenvector_centrality(tag_graph(spark, data_dir))
+    return _scores(spark, data_dir, _graph(spark, data_dir)).select("id", "eigenvector")
 
 
 def centrality_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,26 @@ def _hash_prefix(hashed: DataFrame, n: int, keys: list[str]) -> DataFrame:
     return joined.where(F.col("_b") >= F.col("_cut")).drop("_b", "_cut")
 
 
+def _first_rows(prefixed: DataFrame, n: int, keys: list[str]) -> DataFrame:
+    """The first ``n`` rows per group in (hash, record_id) order, copies counted separately.
+
+    Exact copies are first collapsed into one row with a multiplicity (map-side,
+    so a record copied very many times costs one row per task); the cut then
+    runs over at most about 1.2 n distinct rows per group and each kept row is
+    repeated as many times as it counts.
+    """
+    collapsed = prefixed.groupBy(*prefixed.columns).agg(F.count(F.lit(1)).alias("_m"))
+    w = Window.partitionBy(*keys).orderBy("_h", "record_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_cum") - F.col("_m")
+    take = F.least(F.col("_m"), F.lit(n) - before)
+    return (
+        collapsed.withColumn("_cum", F.sum("_m").over(w))
+        .where(before < n)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), take.cast("int"))))
+        .drop("_m", "_cum", "_copy")
+    )
+
+
 def sample_fraction(reports: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Rows whose seeded hash falls below ``fraction * 2^32``; a larger fraction keeps a superset."""
     if not 0 < fraction <= 1:
@@ -82,26 +102,23 @@ def sample_cap(
 ) -> DataFrame:
     """At most ``n`` rows: those first in (hash, record_id); all rows when there are fewer.
 
-    A hash prefix of about 1.2 n rows is selected first, so the final top-k
-    orders only those, not n rows from every input partition.
+    A hash prefix of about 1.2 n rows is selected first and exact copies are
+    collapsed, so the final cut orders only those, never n rows from every
+    input partition.
     """
     chosen = _hash_prefix(with_row_hash(period_filter(reports, period), seed), n, [])
-    return chosen.orderBy("_h", "record_id").limit(n).drop("_h")
+    return _first_rows(chosen, n, []).drop("_h")
 
 
 def sample_per_period(reports: DataFrame, n: int = 500, seed: int = 42) -> DataFrame:
     """Up to ``n`` rows per month, first in (hash, record_id); smaller months keep all rows.
 
-    Each month is first cut to its hash prefix of about 1.2 n rows, so the
-    per-month window stays small even for a month holding a third of all rows.
+    Each month is first cut to its hash prefix of about 1.2 n rows and exact
+    copies are collapsed, so the per-month window stays small even for a month
+    holding a third of all rows.
     """
-    w = Window.partitionBy("year_month").orderBy("_h", "record_id")
-    return (
-        _hash_prefix(with_row_hash(reports, seed), n, ["year_month"])
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= n)
-        .drop("_h", "_rn")
-    )
+    chosen = _hash_prefix(with_row_hash(reports, seed), n, ["year_month"])
+    return _first_rows(chosen, n, ["year_month"]).drop("_h")
 
 
 def distinct_periods(reports: DataFrame) -> DataFrame:

@@ -193,3 +193,23 @@ def test_category_colors(spark):
     assert ranks == [(1, "Unknown", "gray"), (2, "x", "blue"), (3, "y", "green")]
     labels = spatial.report_labels(_reports(spark, [raw_row(1, "{x}", solve="2.5", comment=None, district=None)])).first()
     assert (labels["solve_days_whole"], labels["excerpt"], labels["title"]) == (2, None, None)
+
+
+def test_caps_count_copies_separately(spark):
+    import hashlib
+    from collections import Counter
+
+    def h(rid):
+        return int(hashlib.md5(f"42:{rid}".encode()).hexdigest()[:8], 16)
+
+    rows = [raw_row(7, ts="2022-01-05 10:00:00") for _ in range(300)]
+    rows += [raw_row(i, ts=f"2022-0{1 + i % 2}-05 10:00:00") for i in range(100, 160)]
+    reports = _reports(spark, rows)
+    ids = [r[0] for r in rows]
+    expected = Counter(sorted(ids, key=lambda rid: (h(rid), rid))[:40])
+    got = Counter(r["record_id"] for r in selection.sample_cap(reports, 40).collect())
+    assert got == expected
+    january = [r[0] for r in rows if r[9].startswith("2022-01")]
+    expected_month = Counter(sorted(january, key=lambda rid: (h(rid), rid))[:25])
+    per_month = selection.sample_per_period(reports, 25).where("year_month = '2022-01'").collect()
+    assert Counter(r["record_id"] for r in per_month) == expected_month

@@ -204,15 +204,16 @@ def _nearest_keys(distinct: DataFrame, asked: DataFrame, k: int, opened: int) ->
     forest = grow_forest(_matrix(sample.combine_chunks()) if len(sample) else np.zeros((0, 0)))
     wanted = asked.select("query_key", F.col("vector").alias("wanted")).dropDuplicates(["query_key"])
     places = wanted.withColumn("leaf", F.explode(_searched(forest, F.col("wanted"), opened)))
-    filed = distinct.withColumn("leaf", F.explode(_filed(forest, F.col("vector"))))
+    filed = distinct.select("key", "vector", F.explode(_filed(forest, F.col("vector"))).alias("leaf"))
     # A candidate met in several trees has the same distance and key each time, so it takes one rank.
     closest = Window.partitionBy("query_key").orderBy("score", "key")
     return (
-        places.join(filed, "leaf")
-        .select("query_key", "key", "members", distance(F.col("wanted"), F.col("vector")).alias("score"))
+        places.join(filed.hint("merge"), "leaf")
+        .select("query_key", "key", distance(F.col("wanted"), F.col("vector")).alias("score"))
         .withColumn("place", F.dense_rank().over(closest))
         .where(F.col("place") <= k + 1)
-        .dropDuplicates(["query_key", "key"])
+        .distinct()
+        .join(distinct.select("key", "members"), "key")
         .select("query_key", "score", F.explode("members").alias("vec_id"))
     )
 

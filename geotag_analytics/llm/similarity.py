@@ -32,11 +32,15 @@ from geotag_analytics.session import checkpointed
 #: Least overlap, as a percentage of the union.
 OVERLAP = 80
 #: Size of the class of frequent shingles, and repeats within one batch to be considered for it.
-FREQUENT, REPEATS = 50_000, 8
+FREQUENT, REPEATS = 1_000_000, 2
 CLASS_SHINGLES = 4
 #: Two linked sets' sizes differ by at most a quarter, so they lie in the same band or in neighbouring ones.
 BAND = 1.26
 PARTNERS = 8
+#: Bytes kept of each hash to compare sets; by chance two differ in fewer than one of 10^14 cases.
+SET_BYTES = 6
+#: Document ids that may be broadcast: 16 MB of them.
+SENT_IDS = 1_000_000
 
 
 def _shared_by_many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,40 +87,56 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-SKETCH = pa.struct([
-    ("size", pa.int64()), ("high", pa.int64()), ("low", pa.int64()), ("signatures", pa.list_(pa.int64()))
-])
+SKETCH = pa.struct([("size", pa.int64()), ("high", pa.int64()), ("low", pa.int64())])
 
 
-def _sketched(frequent: np.ndarray, text: Column) -> Column:
-    """Set size, a 128-bit sum that equal sets share, and the signatures."""
+def _sketched(text: Column) -> Column:
+    """Set size and a 128-bit sum that equal sets share."""
 
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, sums, found = [], [], []
-            for block in blocks(batch):
-                for s in shingle_sets(block):
-                    sizes.append(len(s))
-                    sums.append((mix(s).sum(dtype=np.uint64), s.sum(dtype=np.uint64)))
-                    found.append(signatures(s, frequent).view(np.int64))
-            high, low = np.array(sums, np.uint64).reshape(-1, 2).view(np.int64).T
+            sets = [s for block in blocks(batch) for s in shingle_sets(block)]
+            sums = [(len(s), mix(s).sum(dtype=np.uint64), s.sum(dtype=np.uint64)) for s in sets]
+            columns = np.array(sums, np.uint64).reshape(-1, 3).view(np.int64).T
+            yield pa.StructArray.from_arrays([pa.array(c.copy()) for c in columns], fields=list(SKETCH))
+
+    return F.arrow_udf(sketch, "struct<size:bigint,high:bigint,low:bigint>")(text)
+
+
+def _signed(frequent: np.ndarray, text: Column) -> Column:
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = [signatures(s, frequent).view(np.int64) for block in blocks(batch) for s in shingle_sets(block)]
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            listed = pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.zeros(0, np.int64))
-            yield pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(high.copy()), pa.array(low.copy()), listed], fields=list(SKETCH)
-            )
+            yield pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.zeros(0, np.int64))
 
-    return F.arrow_udf(sketch, "struct<size:bigint,high:bigint,low:bigint,signatures:array<bigint>>")(text)
+    return F.arrow_udf(sign, "array<bigint>")(text)
 
 
 def _sets(text: Column) -> Column:
+    """Each text's shingles, sorted, packed into the upper ``SET_BYTES`` bytes of their hashes."""
+
     def make(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sets = [s.view(np.int64) for block in blocks(batch) for s in shingle_sets(block)]
-            offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(sets) if sets else np.zeros(0, np.int64))
+            sets = (s for block in blocks(batch) for s in shingle_sets(block))
+            yield pa.array((s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes() for s in sets), pa.binary())
 
-    return F.arrow_udf(make, "array<bigint>")(text)
+    return F.arrow_udf(make, "binary")(text)
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    spread = np.zeros((len(packed.as_buffer()) // SET_BYTES, 8), np.uint8)
+    spread[:, :SET_BYTES] = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, SET_BYTES)
+    return spread.view(">u8").ravel().astype(np.uint64)
+
+
+def _picked(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of texts with ``ids``, which are sent to every executor if they are few enough.
+
+    The texts then need no shuffle; beyond ``SENT_IDS`` they are joined by one.
+    """
+    ids = checkpointed(ids)
+    return texts.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", how)
 
 
 def _linked(one: Column, other: Column) -> Column:
@@ -124,7 +144,7 @@ def _linked(one: Column, other: Column) -> Column:
         for left, right in batches:
             answers = []
             for a, b in zip(left, right):
-                a, b = a.values.to_numpy(), b.values.to_numpy()
+                a, b = _unpacked(a), _unpacked(b)
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 answers.append(100 * both >= OVERLAP * (len(a) + len(b) - both))
             yield pa.array(answers, pa.bool_())
@@ -134,6 +154,9 @@ def _linked(one: Column, other: Column) -> Column:
 
 def links_among(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those ``a``, ``b`` pairs whose sets overlap enough."""
+    pairs = checkpointed(pairs)
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = _picked(sets, asked, "left_semi")
     return (
         pairs.join(sets.toDF("a", "set_a"), "a")
         .join(sets.toDF("b", "set_b"), "b")
@@ -161,10 +184,19 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _sizes_allow(one: str, other: str) -> Column:
+    """Whether sets of these sizes can overlap enough at all."""
+    smaller, larger = F.least(one, other), F.greatest(one, other)
+    return F.col(one).isNotNull() & F.col(other).isNotNull() & (100 * smaller >= OVERLAP * larger)
+
+
 def _few_partners(shared: DataFrame) -> DataFrame:
     """For each node up to ``PARTNERS`` others that share a signature, chosen by hash."""
-    beside = F.lag("node").over(Window.partitionBy("signature").orderBy(F.xxhash64("signature", "node"), "node"))
-    pairs = shared.select(F.col("node").alias("a"), beside.alias("b")).where("b IS NOT NULL").distinct()
+    order = Window.partitionBy("signature").orderBy(F.xxhash64("signature", "node"), "node")
+    beside = shared.select(
+        F.col("node").alias("a"), "size", F.lag("node").over(order).alias("b"), F.lag("size").over(order).alias("size_b")
+    )
+    pairs = beside.where(_sizes_allow("size", "size_b")).select("a", "b").distinct()
     nth = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b"), "b"))
     return pairs.withColumn("nth", nth).where(F.col("nth") <= PARTNERS).select("a", "b")
 
@@ -182,10 +214,10 @@ def _across_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     )
     mixed = checkpointed(placed.join(largest.where("groups > 1"), "signature"))
     outside = mixed.where("component != largest").select(
-        "signature", F.col("node").alias("a"), F.col("component").alias("own")
+        "signature", F.col("node").alias("a"), F.col("component").alias("own"), F.col("size").alias("size_a")
     )
-    others = mixed.select("signature", F.col("node").alias("b"), "component")
-    met = outside.join(others, "signature").where("own != component")
+    others = mixed.select("signature", F.col("node").alias("b"), "component", "size")
+    met = outside.join(others, "signature").where((F.col("own") != F.col("component")) & _sizes_allow("size_a", "size"))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -198,26 +230,36 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     other columns are not read.
     """
     texts = docs.select("doc_id", "text")
-    frequent = frequent_shingles(texts)
-    sketches = checkpointed(
-        texts.select("doc_id", _sketched(frequent, F.col("text")).alias("sketch")).select("doc_id", "sketch.*")
-    )
+    sketches = checkpointed(texts.select("doc_id", _sketched(F.col("text")).alias("sketch")).select("doc_id", "sketch.*"))
     nodes = checkpointed(
-        sketches.where("size > 0")
-        .groupBy("high", "low", "size")
-        .agg(F.min(F.struct("doc_id", "signatures")).alias("first"))
-        .select("high", "low", "size", F.col("first.doc_id").alias("node"), "first.signatures")
+        sketches.where("size > 0").groupBy("high", "low", "size").agg(F.min("doc_id").alias("node"))
+    )
+    copies = sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
+    signed = (
+        _picked(texts, copies, "left_anti")
+        .select(F.col("doc_id").alias("node"), _signed(frequent_shingles(texts), F.col("text")).alias("signatures"))
+        .select("node", F.explode("signatures").alias("signature"))
     )
-    signed = nodes.select("node", F.explode("signatures").alias("signature"))
     order = Window.partitionBy("signature").orderBy("node")
+    met = (
+        signed.withColumn("before", F.lag("node").over(order))
+        .withColumn("after", F.lead("node").over(order))
+        .where("before < node OR after > node")
+        .select("node", "signature")
+        .distinct()
+    )
+    # In order of size, a set that can overlap any other enough can do so with one beside it.
+    by_size = Window.partitionBy("signature").orderBy("size", "node")
     shared = checkpointed(
-        signed.withColumn("more", F.lag("node").over(order).isNotNull() | F.lead("node").over(order).isNotNull())
-        .where("more")
-        .drop("more")
+        met.join(nodes.select("node", "size"), "node")
+        .withColumn("smaller", F.lag("size").over(by_size))
+        .withColumn("larger", F.lead("size").over(by_size))
+        .where(_sizes_allow("size", "smaller") | _sizes_allow("size", "larger"))
+        .select("node", "signature", "size")
     )
     wanted = shared.select(F.col("node").alias("doc_id")).distinct()
     sets = checkpointed(
-        texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", _sets(F.col("text")).alias("shingles"))
+        _picked(texts, wanted, "left_semi").select("doc_id", _sets(F.col("text")).alias("shingles"))
     )
     near = components(links_among(_few_partners(shared), sets))
     joins = links_among(_across_groups(shared, near), sets).alias("l")
@@ -231,7 +273,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = nodes.select("high", "low", "size", "node").join(lead, "node", "left")
     groups = groups.withColumn("lead", F.coalesce("lead", "node")).join(merged, "lead", "left")
     groups = groups.select("high", "low", "size", F.coalesce("component", "lead").alias("component_id"))
-    return sketches.drop("signatures").join(groups, ["high", "low", "size"], "left").select(
+    return sketches.join(groups, ["high", "low", "size"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

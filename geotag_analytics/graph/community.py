@@ -128,7 +128,7 @@ def _disjoint_moves(moves: DataFrame) -> DataFrame:
 
 
 def _local_moving(
-    vertices: DataFrame, edges: DataFrame, m: int, max_rounds: int, widths: tuple[int, int]
+    vertices: DataFrame, edges: DataFrame, m: int, widths: tuple[int, int]
 ) -> tuple[DataFrame, bool]:
     node_width, pair_width = widths
     # Both are one step from the checkpointed edges, so caching them is enough:
@@ -143,7 +143,8 @@ def _local_moving(
     )
     assign = checkpointed(vertices.select("v", F.col("v").alias("c")), node_width)
     moved = False
-    for _ in range(max_rounds):
+    # Every round raises the modularity, so the search ends by itself.
+    while True:
         # A round's candidates are cached; only the carried assignment is
         # checkpointed, so lineage never spans more than one round.
         moves = _candidate_moves(assign, arcs, degrees, m).cache()
@@ -168,7 +169,7 @@ def _contract(edges: DataFrame, assign: DataFrame) -> DataFrame:
     )
 
 
-def louvain_communities(graph: TagGraph, max_levels: int = 32, max_rounds: int = 10_000) -> DataFrame:
+def louvain_communities(graph: TagGraph) -> DataFrame:
     """(id, community) for every node; community is the lowest node index of its members."""
     widths = (graph.node_partitions, graph.pair_partitions)
     edges = checkpointed(_indexed_edges(graph), widths[1])
@@ -177,8 +178,8 @@ def louvain_communities(graph: TagGraph, max_levels: int = 32, max_rounds: int =
     membership = checkpointed(graph.nodes.select(F.col("idx").alias("node"), F.col("idx").alias("v")), widths[0])
     if m > 0:
         vertices = membership.select("v")
-        for _ in range(max_levels):
-            assign, moved = _local_moving(vertices, edges, m, max_rounds, widths)
+        while True:
+            assign, moved = _local_moving(vertices, edges, m, widths)
             if not moved:
                 break
             membership = checkpointed(

@@ -1,13 +1,14 @@
 """Row selection over the cleaned report table: filters and reproducible samples.
 
 Samples use a seeded hash of ``record_id`` rather than a random generator, so
-the kept set depends only on the seed, the fraction or cap, and the ids - never
-on partitioning, order or retries after a lost executor.
+the kept set depends only on the seed, the fraction or cap, and the rows - never
+on partitioning, order or retries after a lost executor.  Rows without an id are
+hashed by their values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotag_analytics.functions import row_hash
@@ -40,8 +41,14 @@ def outlier_filter(
     return type_filter(reports, primary_type).where(F.col("solve_days") < F.lit(limit))
 
 
+def sampling_hash(reports: DataFrame, seed: int = 42) -> Column:
+    """Seeded hash in [0, 2^32) of the record id or, for a row without one, of all its values."""
+    content = F.xxhash64(F.lit(seed), *reports.columns).bitwiseAND(F.lit(2**32 - 1))
+    return F.coalesce(row_hash("record_id", seed), content)
+
+
 def with_row_hash(reports: DataFrame, seed: int = 42) -> DataFrame:
-    return reports.withColumn("_h", row_hash("record_id", seed))
+    return reports.withColumn("_h", sampling_hash(reports, seed))
 
 
 def _hash_prefix(hashed: DataFrame, n: int, keys: list[str]) -> DataFrame:
@@ -65,7 +72,8 @@ def _hash_prefix(hashed: DataFrame, n: int, keys: list[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.coalesce(F.max(F.when(F.col("_cum") >= n, F.col("_b"))), F.min("_b")).alias("_cut"))
     )
-    joined = rows.join(cuts, keys) if keys else with_scalars(rows, cuts)
+    # One row a group, and groups are months: few enough for every executor.
+    joined = rows.join(F.broadcast(cuts), keys) if keys else with_scalars(rows, cuts)
     return joined.where(F.col("_b") >= F.col("_cut")).drop("_b", "_cut")
 
 
@@ -78,7 +86,9 @@ def _first_rows(prefixed: DataFrame, n: int, keys: list[str]) -> DataFrame:
     repeated as many times as it counts.
     """
     collapsed = prefixed.groupBy(*prefixed.columns).agg(F.count(F.lit(1)).alias("_m"))
-    w = Window.partitionBy(*keys).orderBy("_h", "record_id").rowsBetween(Window.unboundedPreceding, 0)
+    # Rows that share an id but differ elsewhere are told apart by a hash of all values.
+    order = Window.partitionBy(*keys).orderBy("_h", "record_id", F.xxhash64(*prefixed.columns))
+    w = order.rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("_cum") - F.col("_m")
     take = F.least(F.col("_m"), F.lit(n) - before)
     return (
@@ -94,7 +104,7 @@ def sample_fraction(reports: DataFrame, fraction: float = 0.1, seed: int = 42) -
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     threshold = fraction * 2**32
-    return reports.where(row_hash("record_id", seed) < F.lit(threshold))
+    return reports.where(sampling_hash(reports, seed) < F.lit(threshold))
 
 
 def sample_cap(

@@ -1,35 +1,50 @@
 """Streaming jobs over a data folder: the export and update tables arrive as files there.
 
-Each job streams the files of one table from ``data_dir`` (selected by file
-name), keeps its progress under the job's output folder and returns the
-stored result.  Rerunning finds the progress and reads nothing twice.
+A table kept as a folder is streamed from that folder: its progress belongs to
+the location, so the next run reads only files that have been added.  A table
+kept as a single file is new whenever the file is replaced.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from geotag_analytics.plans.inputs import REPORTS, UPDATES, output_dir
-from geotag_analytics.session import use_utc
+from geotag_analytics.plans.inputs import REPORTS, UPDATES
+from geotag_analytics.session import storage_path, use_utc
+from geotag_analytics.sources.cache import cache_key
+from geotag_analytics.sources.tables import table_path
 from geotag_analytics.streaming import jobs
 
 
-def _locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
+MAX_FILES = 1_000
+
+
+def _source(spark: SparkSession, data_dir: str, name: str, job: str) -> dict[str, str | int | None]:
+    """Where the job reads table ``name`` and keeps its own table and progress."""
     use_utc(spark)
-    root = output_dir(spark, data_dir, job)
-    return f"{root}/table", f"{root}/progress"
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    key = cache_key(spark, path) if single else hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    root = storage_path(spark, "output", job, key)
+    return {
+        "source": data_dir if single else path,
+        "pattern": f"{name}.parquet" if single else None,
+        "table": f"{root}/table",
+        "checkpoint": f"{root}/progress",
+        "max_files": MAX_FILES,
+    }
 
 
 def stream_clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, progress = _locations(spark, data_dir, "stream_clean_reports")
-    return jobs.stream_clean_reports(spark, data_dir, table, progress, pattern=f"{REPORTS}.parquet")
+    return jobs.stream_clean_reports(spark, **_source(spark, data_dir, REPORTS, "stream_clean_reports"))
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, progress = _locations(spark, data_dir, "stream_monthly_counts")
-    return jobs.stream_monthly_counts(spark, data_dir, table, progress, pattern=f"{REPORTS}.parquet")
+    return jobs.stream_monthly_counts(spark, **_source(spark, data_dir, REPORTS, "stream_monthly_counts"))
 
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, progress = _locations(spark, data_dir, "stream_latest_status")
-    return jobs.stream_latest_status(spark, data_dir, table, progress, pattern=f"{UPDATES}.parquet")
+    return jobs.stream_latest_status(spark, **_source(spark, data_dir, UPDATES, "stream_latest_status"))

@@ -35,7 +35,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
         F.count(F.lit(1)).alias("n"),
         F.sum("length").alias("size"),
         F.max("modificationTime").cast("string").alias("mtime"),
-        F.sum(F.xxhash64("path", "length") % F.lit(1 << 31)).alias("names"),
+        F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 31)).alias("names"),
     ).first()
     text = f"{path}|{row['n']}|{row['size']}|{row['mtime']}|{row['names']}"
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]

@@ -10,10 +10,10 @@ their union.  The join finds every such pair without comparing all texts:
   prefix is extended by one shingle a class.
 * Texts with a common signature are candidates, and their sets are compared.
 
-Copies with equal sets are one node.  What is wanted is the groups, not all
-pairs within them: each node is first compared with a few partners, and then only
-with candidates that are still in another group, so that a group of thousands
-of near copies costs little more than its size.  No link between groups is missed.
+Copies with equal sets are one node.  Candidates are not paired row by row: they
+meet in blocks of bounded size, whose sets are compared at once as a matrix
+product.  What is wanted is the groups, not all pairs within them, so each block
+returns no more links than join its nodes.  No link between groups is missed.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ FREQUENT, REPEATS = 1_000_000, 2
 CLASS_SHINGLES = 4
 #: Two linked sets' sizes differ by at most a quarter, so they lie in the same band or in neighbouring ones.
 BAND = 1.26
-PARTNERS = 8
+#: Most shingles and texts of a block of comparisons, and shingles compared in one matrix product.
+BLOCK_SHINGLES, BLOCK_NODES = 1 << 20, 1024
+MATRIX_COLUMNS = 4096
 #: Bytes kept of each hash to compare sets; by chance two differ in fewer than one of 10^14 cases.
 SET_BYTES = 6
 #: Document ids that may be broadcast: 16 MB of them.
@@ -106,11 +108,16 @@ def _sketched(text: Column) -> Column:
 def _signed(frequent: np.ndarray, text: Column) -> Column:
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [signatures(s, frequent).view(np.int64) for block in blocks(batch) for s in shingle_sets(block)]
+            sizes, found = [], []
+            for block in blocks(batch):
+                for shingles in shingle_sets(block):
+                    sizes.append(len(shingles))
+                    found.append(signatures(shingles, frequent).view(np.int64))
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.zeros(0, np.int64))
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.zeros(0, np.int64))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), lists], ["size", "signatures"])
 
-    return F.arrow_udf(sign, "array<bigint>")(text)
+    return F.arrow_udf(sign, "struct<size:bigint,signatures:array<bigint>>")(text)
 
 
 def _sets(text: Column) -> Column:
@@ -139,32 +146,6 @@ def _picked(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return texts.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", how)
 
 
-def _linked(one: Column, other: Column) -> Column:
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            answers = []
-            for a, b in zip(left, right):
-                a, b = _unpacked(a), _unpacked(b)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                answers.append(100 * both >= OVERLAP * (len(a) + len(b) - both))
-            yield pa.array(answers, pa.bool_())
-
-    return F.arrow_udf(compare, "boolean")(one, other)
-
-
-def links_among(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those ``a``, ``b`` pairs whose sets overlap enough."""
-    pairs = checkpointed(pairs)
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _picked(sets, asked, "left_semi")
-    return (
-        pairs.join(sets.toDF("a", "set_a"), "a")
-        .join(sets.toDF("b", "set_b"), "b")
-        .where(_linked(F.col("set_a"), F.col("set_b")))
-        .select("a", "b")
-    )
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node with a link."""
     both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
@@ -190,35 +171,79 @@ def _sizes_allow(one: str, other: str) -> Column:
     return F.col(one).isNotNull() & F.col(other).isNotNull() & (100 * smaller >= OVERLAP * larger)
 
 
-def _few_partners(shared: DataFrame) -> DataFrame:
-    """For each node up to ``PARTNERS`` others that share a signature, chosen by hash."""
-    order = Window.partitionBy("signature").orderBy(F.xxhash64("signature", "node"), "node")
-    beside = shared.select(
-        F.col("node").alias("a"), "size", F.lag("node").over(order).alias("b"), F.lag("size").over(order).alias("size_b")
+def meetings(signed: DataFrame) -> DataFrame:
+    """``place``, ``node`` and ``size``: any two nodes with a common signature meet at a place.
+
+    ``signed`` has a row for each ``node``, ``size`` and ``signature``.  The place
+    of a signature is the one of its nodes that comes first in a fixed random
+    order.  Near copies have many signatures in common but few places, so that
+    they are compared a few times and not once for each signature.
+    """
+    same = Window.partitionBy("signature")
+    # In order of size, a set that can overlap any other enough can do so with one beside it.
+    by_size = same.orderBy("size", "node")
+    return (
+        signed.withColumn("smaller", F.lag("size").over(by_size))
+        .withColumn("larger", F.lead("size").over(by_size))
+        .withColumn("place", F.min(F.struct(F.xxhash64("node"), "node")).over(same)["node"])
+        .where(_sizes_allow("size", "smaller") | _sizes_allow("size", "larger"))
+        .select("place", "node", "size")
+        .distinct()
     )
-    pairs = beside.where(_sizes_allow("size", "size_b")).select("a", "b").distinct()
-    nth = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b"), "b"))
-    return pairs.withColumn("nth", nth).where(F.col("nth") <= PARTNERS).select("a", "b")
 
 
-def _across_groups(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """All pairs that share a signature but are in different groups so far.
+def tiles(met: DataFrame) -> DataFrame:
+    """``place``, ``row``, ``column``, ``block`` and ``node``: bounded pieces of the comparisons at each place.
 
-    Of the largest group at each signature no two members are paired, so the
-    work follows the nodes outside it.
+    A place's nodes are dealt into blocks, and each pair of blocks is a tile.
+    However many nodes meet, a task holds two blocks at a time.
     """
-    placed = shared.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = placed.groupBy("signature", "component").count()
-    largest = sizes.groupBy("signature").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")
-    )
-    mixed = checkpointed(placed.join(largest.where("groups > 1"), "signature"))
-    outside = mixed.where("component != largest").select(
-        "signature", F.col("node").alias("a"), F.col("component").alias("own"), F.col("size").alias("size_a")
+    blocks_needed = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_NODES)
+    places = met.groupBy("place").agg(F.ceil(blocks_needed).alias("parts"), F.count("*").alias("nodes"))
+    dealt = met.join(places.where("nodes > 1"), "place").withColumn("block", F.expr("pmod(xxhash64(node, place), parts)"))
+    return dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
+        "place", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "node"
     )
-    others = mixed.select("signature", F.col("node").alias("b"), "component", "size")
-    met = outside.join(others, "signature").where((F.col("own") != F.col("component")) & _sizes_allow("size_a", "size"))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each left set with each right one."""
+    sizes = np.array([len(s) for s in left + right])
+    _, token, texts = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    several = texts > 1
+    owner, token = owner[several[token]], (np.cumsum(several) - 1)[token[several[token]]]
+    order = np.argsort(token, kind="stable")
+    owner, token = owner[order], token[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(several.sum()), MATRIX_COLUMNS):
+        start, stop = np.searchsorted(token, [first, first + MATRIX_COLUMNS])
+        holds = np.zeros((len(sizes), MATRIX_COLUMNS), np.float32)
+        holds[owner[start:stop], token[start:stop] - first] = 1
+        common += holds[: len(left)] @ holds[len(left) :].T
+    return common.astype(np.int64)
+
+
+def _links_of_tile(tile: pa.Table) -> pa.Table:
+    """Links that join the same nodes as all links of the tile do, at most one for each node."""
+    nodes, block = tile["node"].to_numpy(), tile["block"].to_numpy()
+    sets = [_unpacked(packed) for packed in tile["shingles"]]
+    across = tile["row"][0] != tile["column"][0]
+    left = np.flatnonzero(block == tile["row"][0].as_py())
+    right = np.flatnonzero(block == tile["column"][0].as_py()) if across else left
+    found = np.arange(len(nodes))
+    if len(left) and len(right):
+        sizes = np.array([len(s) for s in sets])
+        both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
+        linked = 100 * both >= OVERLAP * (sizes[left][:, None] + sizes[right] - both)
+        while True:
+            before = found.copy()
+            found[left] = np.minimum(found[left], np.where(linked, found[right], len(nodes)).min(axis=1))
+            found[right] = np.minimum(found[right], np.where(linked, found[left][:, None], len(nodes)).min(axis=0))
+            if (found == before).all():
+                break
+    joined = found != np.arange(len(nodes))
+    return pa.table({"a": nodes[joined], "b": nodes[found[joined]]})
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -237,42 +262,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     copies = sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
     signed = (
         _picked(texts, copies, "left_anti")
-        .select(F.col("doc_id").alias("node"), _signed(frequent_shingles(texts), F.col("text")).alias("signatures"))
-        .select("node", F.explode("signatures").alias("signature"))
-    )
-    order = Window.partitionBy("signature").orderBy("node")
-    met = (
-        signed.withColumn("before", F.lag("node").over(order))
-        .withColumn("after", F.lead("node").over(order))
-        .where("before < node OR after > node")
-        .select("node", "signature")
-        .distinct()
-    )
-    # In order of size, a set that can overlap any other enough can do so with one beside it.
-    by_size = Window.partitionBy("signature").orderBy("size", "node")
-    shared = checkpointed(
-        met.join(nodes.select("node", "size"), "node")
-        .withColumn("smaller", F.lag("size").over(by_size))
-        .withColumn("larger", F.lead("size").over(by_size))
-        .where(_sizes_allow("size", "smaller") | _sizes_allow("size", "larger"))
-        .select("node", "signature", "size")
+        .select(F.col("doc_id").alias("node"), _signed(frequent_shingles(texts), F.col("text")).alias("signed"))
+        .select("node", "signed.size", F.explode("signed.signatures").alias("signature"))
     )
-    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
-    sets = checkpointed(
-        _picked(texts, wanted, "left_semi").select("doc_id", _sets(F.col("text")).alias("shingles"))
+    met = checkpointed(meetings(signed))
+    compared = tiles(met)
+    sets = _picked(texts, met.select(F.col("node").alias("doc_id")).distinct(), "left_semi").select(
+        F.col("doc_id").alias("node"), _sets(F.col("text")).alias("shingles")
     )
-    near = components(links_among(_few_partners(shared), sets))
-    joins = links_among(_across_groups(shared, near), sets).alias("l")
-    lead = near.toDF("node", "lead")
-    ends = (
-        joins.join(lead.toDF("a", "lead_a"), "a", "left")
-        .join(lead.toDF("b", "lead_b"), "b", "left")
-        .select(F.coalesce("lead_a", "a").alias("a"), F.coalesce("lead_b", "b").alias("b"))
+    links = compared.join(sets, "node").groupBy("place", "row", "column").applyInArrow(_links_of_tile, "a long, b long")
+    groups = nodes.join(components(links), "node", "left").select(
+        "high", "low", "size", F.coalesce("component", "node").alias("component_id")
     )
-    merged = components(ends).toDF("lead", "component")
-    groups = nodes.select("high", "low", "size", "node").join(lead, "node", "left")
-    groups = groups.withColumn("lead", F.coalesce("lead", "node")).join(merged, "lead", "left")
-    groups = groups.select("high", "low", "size", F.coalesce("component", "lead").alias("component_id"))
     return sketches.join(groups, ["high", "low", "size"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -63,3 +63,24 @@ def graph_attributes(graph: TagGraph, communities: DataFrame) -> DataFrame:
         "source", "target", "weight", (0.5 + F.col("weight") / 50.0).alias("width"),
     )
     return nodes.unionByName(edges)
+
+
+def graph_modularity(graph: TagGraph, communities: DataFrame) -> DataFrame:
+    """One row: weighted ``modularity`` of the communities, null for a graph without edges.
+
+    A self-loop counts once in the weights and twice in the degree of its node.
+    """
+    edges = graph.edges.join(communities.toDF("source", "from"), "source").join(communities.toDF("target", "to"), "target")
+    inside = F.when(F.col("from") == F.col("to"), F.col("weight")).otherwise(F.lit(0).cast("bigint"))
+    ends = F.array(
+        F.struct(F.col("from").alias("community"), F.col("weight").alias("degree"), inside.alias("inside")),
+        F.struct(F.col("to").alias("community"), F.col("weight").alias("degree"), F.lit(0).cast("bigint").alias("inside")),
+    )
+    totals = edges.select(F.inline(ends)).groupBy("community").agg(
+        F.sum("degree").cast("double").alias("degree"), F.sum("inside").alias("inside")
+    )
+    # The degrees of all communities add up to twice the weight of the graph.
+    twice = F.sum("degree")
+    return totals.agg(
+        (2 * F.sum("inside") / twice - F.sum(F.col("degree") * F.col("degree")) / (twice * twice)).alias("modularity")
+    )

@@ -8,6 +8,7 @@ pushed filters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,8 +79,11 @@ def _position(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def conform_raw(raw: DataFrame) -> DataFrame:
-    """Select the raw export columns by name; absent optional columns become typed nulls."""
+def conform_raw(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Select the raw export columns by name; absent optional columns become typed nulls.
+
+    ``extra`` names further numeric columns to carry along.
+    """
     present = set(raw.columns)
     cols = []
     for name, dtype in RAW_SCHEMA:
@@ -89,7 +93,8 @@ def conform_raw(raw: DataFrame) -> DataFrame:
             cols.append(F.col(name).cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
-    return raw.select(*cols)
+    carried = [F.col(name) if name in present else F.lit(None).cast("double").alias(name) for name in extra]
+    return raw.select(*cols, *carried)
 
 
 def in_box(box: CityBox = DEFAULT_BOX) -> Column:
@@ -135,15 +140,16 @@ def derive_report_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_reports(raw: DataFrame, box: CityBox = DEFAULT_BOX) -> DataFrame:
+def clean_reports(raw: DataFrame, box: CityBox = DEFAULT_BOX, extra: Sequence[str] = ()) -> DataFrame:
     """Raw export rows to the cleaned report table.
 
     Keeps rows inside ``box`` whose report time parses; repeated raw rows stay
     repeated.  The result does not depend on input order or partitioning.
+    ``extra`` raw columns follow the cleaned ones unchanged.
     """
-    conformed = conform_raw(raw).where(in_box(box))
+    conformed = conform_raw(raw, extra).where(in_box(box))
     derived = derive_report_columns(conformed).where(F.col("timestamp").isNotNull())
-    return derived.select(*CLEAN_COLUMNS)
+    return derived.select(*CLEAN_COLUMNS, *extra)
 
 
 def clean_lite_reports(lite: DataFrame, box: CityBox = DEFAULT_BOX) -> DataFrame:

@@ -123,6 +123,11 @@ def graph_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.graph_attributes(graph, parts)
 
 
+def graph_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    graph, parts = _graph_and_partition(spark, data_dir)
+    return report.graph_modularity(graph, parts)
+
+
 def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph once, score and partition it once, and write every network table."""
     graph, parts = _graph_and_partition(spark, data_dir)
@@ -136,4 +141,3 @@ def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "graph_attributes": report.graph_attributes(graph, parts),
     }
     return write_datasets(spark, datasets, output_dir(spark, data_dir, "network"))
-

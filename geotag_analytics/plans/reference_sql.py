@@ -486,3 +486,60 @@ MAP_EXPORT_SQL = _row_counts(
         "district_bubbles": DISTRICT_BUBBLES_SQL,
     }
 )
+
+_MONTHS = """months AS (
+  SELECT unnest(generate_series(date_trunc('month', (SELECT min(timestamp) FROM r)), (SELECT max(timestamp) FROM r),
+                                INTERVAL 1 MONTH)) AS month)
+"""
+DISTRICT_MONTH_MATRIX_SQL = with_reports(f"""
+, {_MONTHS}, cells AS (
+  SELECT district, strftime(month, '%Y-%m') AS year_month
+  FROM (SELECT DISTINCT district FROM r WHERE district IS NOT NULL) CROSS JOIN months)
+SELECT district, year_month, count(r.primary_type) AS complaint_count
+FROM cells LEFT JOIN r USING (district, year_month) GROUP BY 1, 2
+""")
+BACKLOG_BY_MONTH_SQL = with_reports(f"""
+, {_MONTHS}, spans AS (
+  SELECT district, timestamp AS opened_at,
+         CASE WHEN state = 'เสร็จสิ้น'
+              THEN timestamp + to_microseconds(CAST(greatest(solve_days, 0) * 86400000000 AS BIGINT)) END AS closed_at
+  FROM r WHERE district IS NOT NULL AND (state != 'เสร็จสิ้น' OR solve_days IS NOT NULL)),
+ends AS (SELECT month, month + INTERVAL 1 MONTH AS next_month FROM months)
+SELECT district, strftime(month, '%Y-%m') AS year_month,
+       count(*) FILTER (opened_at >= month AND opened_at < next_month) AS opened,
+       count(*) FILTER (closed_at >= month AND closed_at < next_month) AS closed,
+       count(*) FILTER (opened_at < next_month AND (closed_at IS NULL OR closed_at >= next_month)) AS open_end
+FROM spans CROSS JOIN ends GROUP BY district, month
+""")
+REOPEN_RATE_BY_TYPE_SQL = with_reports("""
+SELECT primary_type, year_month, count(*) AS complaint_count, count(*) FILTER (count_reopen > 0) AS reopened_count,
+       avg(CASE WHEN count_reopen > 0 THEN 1.0 ELSE 0.0 END) AS reopen_rate
+FROM r GROUP BY 1, 2
+""")
+OFFICE_SCORECARD_SQL = f"""
+SELECT office, count(*) AS complaint_count, avg(CAST(done AS DOUBLE)) AS done_share, avg(days) AS avg_solve_days,
+       avg(CAST(reopened AS DOUBLE)) AS reopen_rate, count(stars) AS rated_count, avg(stars) AS avg_rating
+FROM (
+  SELECT unnest(list_distinct(list_filter(
+           list_transform(string_split(organization, ','), lambda x: {_strip('x')}), lambda x: x != ''))) AS office,
+         {STATE_SQL} = 'เสร็จสิ้น' AS done, {_decimal('solve_days')} AS days,
+         coalesce(try_cast(trunc({_decimal('count_reopen')}) AS BIGINT), 0) > 0 AS reopened,
+         CASE WHEN star_5 = 1.0 THEN 5 WHEN star_4 = 1.0 THEN 4 WHEN star_3 = 1.0 THEN 3
+              WHEN star_2 = 1.0 THEN 2 WHEN star_1 = 1.0 THEN 1 END AS stars
+  FROM complaint_reports
+  WHERE lat BETWEEN 13.5 AND 14.0 AND lon BETWEEN 100.3 AND 100.9 AND {_instant('timestamp')} IS NOT NULL)
+GROUP BY 1
+"""
+STATUS_HISTORY_SQL = f"""
+WITH runs AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY changed_at, update_id)
+            - row_number() OVER (PARTITION BY record_id, state ORDER BY changed_at, update_id) AS run
+  FROM (SELECT record_id, update_id, CAST(updated_at AS TIMESTAMP) AS changed_at, {STATE_SQL} AS state
+        FROM {_DISTINCT_UPDATES})),
+periods AS (
+  SELECT record_id, state, min(changed_at) AS valid_from, min((changed_at, update_id)) AS start, count(*) AS update_count
+  FROM runs GROUP BY record_id, state, run)
+SELECT record_id, row_number() OVER by_start AS period, state, valid_from,
+       lead(valid_from) OVER by_start AS valid_to, update_count
+FROM periods WINDOW by_start AS (PARTITION BY record_id ORDER BY start)
+"""

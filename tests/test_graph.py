@@ -9,7 +9,7 @@ import pytest
 from geotag_analytics.graph.build import TagGraph, graph_density
 from geotag_analytics.graph.centrality import centrality_table
 from geotag_analytics.graph.community import louvain_communities, modularity
-from geotag_analytics.graph.report import community_summary, graph_stats
+from geotag_analytics.graph.report import community_summary, graph_modularity, graph_stats
 
 
 def make_graph(spark, names, edges):
@@ -97,3 +97,14 @@ def test_no_edges_gives_singletons(spark):
     labels = {r["id"]: r["community"] for r in louvain_communities(g).collect()}
     assert len(set(labels.values())) == 3
     assert graph_density(g).first()["density"] == 0.0
+
+
+def test_modularity_table(spark):
+    edges = [("a", "b", 2), ("b", "c", 2), ("a", "c", 2), ("d", "e", 2), ("e", "f", 2), ("d", "f", 2), ("c", "d", 2)]
+    parts = spark.createDataFrame([(x, 0 if x < "d" else 3) for x in "abcdef"], "id string, community long")
+    assert graph_modularity(make_graph(spark, "abcdef", edges), parts).first()["modularity"] == pytest.approx(5 / 14)
+    loop = make_graph(spark, "abcdef", [("a", "a", 3), ("e", "f", 1)])
+    assert graph_modularity(loop, parts).first()["modularity"] == pytest.approx(modularity(loop, parts))
+    alone = make_graph(spark, "abcdef", [("a", "b", 1)])
+    none = graph_modularity(type(alone)(alone.nodes, alone.edges.where("false")), parts)
+    assert [r["modularity"] for r in none.collect()] == [None]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from geotag_analytics.plans import dashboard, load, maps, network, reference_sql, streams
+from geotag_analytics.plans import dashboard, load, maps, network, reference_sql, streams, trends
 from tests.helpers import rows_equal
 
 JOBS = {
@@ -30,6 +30,9 @@ JOBS = {
         "tag_frequency", "tag_cooccurrence", "edge_semi_join", "build_graph", "network_payload", "node_degree",
         "degree_centrality", "graph_density", "top_connections", "top_degree_nodes",
     ],
+    trends: [
+        "district_month_matrix", "backlog_by_month", "reopen_rate_by_type", "office_scorecard", "status_history",
+    ],
     streams: ["stream_clean_reports", "stream_monthly_counts", "stream_latest_status"],
 }
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
@@ -72,7 +75,8 @@ ODD_CASES = [
     (load, "clean_reports"), (load, "quarantine_rejects"), (load, "dedupe_reports"), (load, "report_upsert"),
     (load, "clean_lite_reports"), (dashboard, "summary_stats"), (dashboard, "resample_day"),
     (maps, "district_bubbles"), (maps, "sample_per_period"), (network, "tag_cooccurrence"),
-    (streams, "stream_latest_status"),
+    (streams, "stream_latest_status"), (trends, "backlog_by_month"), (trends, "office_scorecard"),
+    (trends, "status_history"),
 ]
 
 

@@ -7,7 +7,7 @@ that tag's pairs as one weighted row (m * (m - 1) / 2 self-pairs, m * m' pairs
 with another tag of multiplicity m'), never one row per position pair.
 
 The node set is the top-n tags, so it is bounded by ``top_n`` and safe to
-broadcast into the edge semi-joins.
+broadcast: reports lose all other tags before pairs are made.
 """
 
 from __future__ import annotations
@@ -112,6 +112,13 @@ def edge_semi_join(pairs: DataFrame, nodes: DataFrame, top_n: int = 50) -> DataF
     )
 
 
+def _only_nodes(reports: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each report's tags that are nodes, repeats kept, so that no pairs of other tags are made."""
+    ids = nodes.agg(F.collect_list("id").alias("ids"))
+    kept = F.filter("complaint_types", lambda tag: F.array_contains("ids", tag))
+    return with_scalars(reports.select("complaint_types"), ids).select(kept.alias("complaint_types"))
+
+
 def build_graph(
     reports: DataFrame, min_edge_weight: int = 5, top_n: int = 50, strict: bool = False
 ) -> TagGraph:
@@ -121,7 +128,7 @@ def build_graph(
     Isolated nodes stay in the graph.
     """
     nodes = top_tags(reports, top_n)
-    pairs = edge_semi_join(tag_cooccurrence(reports), nodes, top_n)
+    pairs = tag_cooccurrence(_only_nodes(reports, nodes))
     keep = F.col("weight") > min_edge_weight if strict else F.col("weight") >= min_edge_weight
     return TagGraph(nodes, pairs.where(keep), top_n)
 

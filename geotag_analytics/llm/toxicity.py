@@ -1,11 +1,15 @@
 """Toxicity scores by compression distance.
 
 Two zstandard dictionaries are trained: one holds passages typical of toxic
-text, the other of ordinary text.  A text is cut into windows, one from the
-start of each word; a window that compresses clearly shorter with the toxic
-dictionary than with the ordinary one counts against the text.  Both
-thresholds, the one for windows and the one for texts, are calibrated on
-labelled texts that the dictionaries were not trained on.
+text, the other of ordinary text.  A text is cut into overlapping windows; a
+window that compresses clearly shorter with the toxic dictionary than with the
+ordinary one counts against the text.  Both thresholds, the one for windows and
+the one for texts, are calibrated on labelled texts that the dictionaries were
+not trained on.
+
+A short word is one window.  Over a longer run of letters, such as a compound or
+a clause in a script without spaces, windows slide letter by letter to its end,
+since a toxic word may begin anywhere in it.
 
 Zstandard has a fixed cost of several bytes a match, too coarse for windows of
 a few letters.  So each letter is written as a four-byte code of itself and the
@@ -50,16 +54,44 @@ class Model:
     weights: np.ndarray
 
 
-def word_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``WINDOW`` bytes of every word, packed into integers, and each one's text number."""
+def _folded_letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Folded text with at most two bytes a letter, which bytes begin a letter, and where each text starts.
+
+    The first of three bytes hardly tells letters of one script apart, and with
+    it a window would hold little more than two of them.
+    """
     data, offsets = utf8(column)
-    folded = np.concatenate([_FOLDED[data], np.full(WINDOW, 32, np.uint8)])
-    word = folded[: len(data)] != 32
-    begins = word.copy()
-    begins[1:] &= ~word[:-1]
-    starts = offsets[:-1][offsets[:-1] < len(data)]
-    begins[starts] = word[starts]
-    at = np.flatnonzero(begins)
+    further = np.concatenate([data & 0xC0 == 0x80, [False, False]])
+    here, next_too = further[:-2], further[1:-1]
+    kept = ~(next_too & further[2:])
+    before = np.concatenate([[np.uint8(0)], data])[:-1]
+    folded = np.where(here & next_too, data ^ (before & 1) << 6, _FOLDED[data])
+    return folded[kept], (~here | next_too)[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+
+def word_windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of up to ``WINDOW`` bytes over every word, packed into integers, and each one's text number.
+
+    One begins with each word; in a longer word, one with each further letter
+    until a window reaches the word's end.
+    """
+    letters, begins, offsets = _folded_letters(column)
+    size = len(letters)
+    folded = np.concatenate([letters, np.full(WINDOW, 32, np.uint8)])
+    word = letters != 32
+    opens = word.copy()
+    opens[1:] &= ~word[:-1]
+    starts = offsets[:-1][offsets[:-1] < size]
+    opens[starts] = word[starts]
+    breaks = ~word
+    breaks[starts] = True
+    first, breaks = np.flatnonzero(opens), np.append(np.flatnonzero(breaks), size)
+    ends = breaks[np.searchsorted(breaks, first, side="right")]
+    long = ends - first > WINDOW
+    slid = np.zeros(size + 1, np.int8)
+    slid[first[long]] = 1
+    slid[ends[long] - WINDOW + 1] = -1
+    at = np.flatnonzero(opens | begins & (np.cumsum(slid[:-1], dtype=np.int8) > 0))
     text = np.searchsorted(offsets, at, side="right") - 1
     packed, inside = np.zeros(len(at), np.uint64), np.ones(len(at), bool)
     for k in range(WINDOW):

@@ -156,6 +156,20 @@ def test_classifiers_on_texts_not_learned_from():
     assert (scorer(pa.array(good[200:] + ["", None])) < 0.5).mean() > 0.97
 
 
+@pytest.mark.parametrize("first, letters, rude", [("ก", 46, "กขฃคฅฆ"), ("一", 256, "大笨蛋"), ("а", 32, "дурачина"), ("a", 26, "blockhead")])
+def test_toxic_words_within_long_runs_of_letters(first, letters, rude):
+    rng = random.Random(5)
+
+    def run(size: int) -> str:
+        return "".join(chr(ord(first) + rng.randrange(letters)) for _ in range(size))
+
+    good = [" ".join(run(30) for _ in range(12)) for _ in range(300)]
+    bad = [" ".join(run(rng.randrange(9, 20)) + rude + run(rng.randrange(9)) for _ in range(12)) for _ in range(300)]
+    scorer = toxicity.Scorer(toxicity.train(pa.array(bad[:200]), pa.array(good[:200])))
+    assert (scorer(pa.array(bad[200:])) >= 0.5).mean() > 0.95
+    assert (scorer(pa.array(good[200:])) < 0.5).mean() > 0.95
+
+
 def test_classifiers_score_whole_tables(spark, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     for scored, label in ((quality.score_quality(docs, labels), "quality"), (toxicity.score_toxicity(docs, labels), "toxic")):

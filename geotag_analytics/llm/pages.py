@@ -13,6 +13,7 @@ name or class hold menus, adverts, notices, forms or comments never count as tex
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -142,42 +143,75 @@ def likeness(one: str, other: str) -> int:
     return next((k for k, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
 
 
-OUTPUT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+BLOCK = pa.struct([("text", pa.string()), ("inside", pa.bool_())])
+PARSED = pa.schema([
+    ("page_id", pa.int64()), ("url", pa.string()), ("host", pa.string()), ("path", pa.string()),
+    ("digest", pa.binary()), ("text", pa.string()), ("blocks", pa.list_(BLOCK)),
+])
+COMPARED = pa.schema([("host", pa.string()), ("digest", pa.binary()), ("main", pa.string())])
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Main text of pages sorted by host and path, each compared with the more alike of its two neighbours."""
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of pages that have it all in an article, the blocks of others."""
+    for batch in batches:
+        rows = []
+        for columns in zip(*(batch[name] for name in ("page_id", "url", "host", "path", "html"))):
+            *place, html = (value.as_py() for value in columns)
+            blocks = text_blocks(html)
+            loose = not all(inside for _, inside in blocks)
+            digest = hashlib.blake2b(repr(blocks).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            rows.append((
+                *place, digest, None if loose else main_text(blocks, None),
+                [{"text": text, "inside": inside} for text, inside in blocks] if loose else None,
+            ))
+        yield _batch(rows, PARSED)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Main text of different pages sorted by host and path, each compared with the more alike of its two neighbours."""
     before = page = None
     for batch in batches:
-        made: list[tuple] = []
-        for columns in zip(*(batch[name] for name in ("page_id", "url", "html", "host", "path"))):
-            page_id, url, html, host, path = (value.as_py() for value in columns)
-            after = (page_id, url, text_blocks(html), host, path)
+        rows = []
+        for columns in zip(*(batch[name] for name in ("host", "digest", "path", "copies", "blocks"))):
+            *place, blocks = (value.as_py() for value in columns)
+            after = (*place, [(block["text"], block["inside"]) for block in blocks])
             if page:
-                made.append(_finished(before, page, after))
+                rows.append(_finished(before, page, after))
             before, page = page, after
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*made), OUTPUT)] if made else [
-            pa.array([], f.type) for f in OUTPUT], schema=OUTPUT)
+        yield _batch(rows, COMPARED)
     if page:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([value], f.type) for value, f in zip(_finished(before, page, None), OUTPUT)], schema=OUTPUT
-        )
+        yield _batch([_finished(before, page, None)], COMPARED)
+
+
+def _loose(blocks: list[tuple[str, bool]]) -> list[str]:
+    return [text for text, inside in blocks if not inside]
 
 
 def _finished(before: tuple | None, page: tuple, after: tuple | None) -> tuple:
-    page_id, url, blocks, host, path = page
-    near = [other for other in (before, after) if other and other[3] == host]
-    neighbour = max(near, key=lambda other: likeness(other[4], path), default=None)
-    return page_id, url, main_text(blocks, neighbour and neighbour[2])
+    host, digest, path, copies, blocks = page
+    near = [other for other in (before, after) if other and other[0] == host]
+    if len(_loose(blocks)) == len(blocks):
+        # All text of this page is loose: a page with the same cannot tell what is template.
+        near = [other for other in near if _loose(other[4]) != _loose(blocks)]
+    elif not near and copies > 1:
+        near = [page]
+    neighbour = max(near, key=lambda other: likeness(other[2], path), default=None)
+    return host, digest, main_text(blocks, neighbour and neighbour[4])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` for every page.
 
-    Pages are sorted over all tasks by host and path, so a host with most of
-    the pages is spread like any other.  A null html gives an empty text, pages
-    without a URL are compared with each other; repeated rows are all kept, and
-    other columns are not read.
+    Copies within a host are compared with other pages as one, so that they do
+    not delete each other's text.  Pages are sorted over all tasks by host and
+    path, so a host with most of the pages is spread like any other.  A null
+    html gives an empty text, pages without a URL are compared with each other;
+    repeated rows are all kept, and other columns are not read.
     """
     url = F.coalesce("url", F.lit(""))
     located = pages.select(
@@ -187,6 +221,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(url, r"^(?:(?:[A-Za-z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
     )
-    ordered = located.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    text = ordered.mapInArrow(_extract, "page_id long, url string, text string")
+    parsed = located.mapInArrow(
+        _parse,
+        "page_id long, url string, host string, path string, digest binary, text string, "
+        "blocks array<struct<text:string,inside:boolean>>",
+    )
+    different = (
+        parsed.where("blocks IS NOT NULL")
+        .groupBy("host", "digest")
+        .agg(F.min("path").alias("path"), F.count("*").alias("copies"), F.first("blocks").alias("blocks"))
+    )
+    ordered = different.repartitionByRange("host", "path", "digest").sortWithinPartitions("host", "path", "digest")
+    compared = ordered.mapInArrow(_compare, "host string, digest binary, main string")
+    text = parsed.drop("blocks").join(compared, ["host", "digest"], "left").select(
+        "page_id", "url", F.coalesce("main", "text").alias("text")
+    )
     return text.withColumn("n_chars", F.length("text").cast("long"))

@@ -128,6 +128,16 @@ def test_page_text_without_furniture(spark):
     assert found == {1: "Tus\n\nOne & two three\n\nShared", 2: "Tus\n\nOne & two three\n\nShared", 3: ""}
 
 
+def test_copied_pages_without_article_keep_their_text(spark):
+    page = "<div>Site of us</div><p>{0} one</p><p>{0} two</p>"
+    rows = [(1, "http://h.example/a?x=1", "A"), (2, "http://h.example/a?x=2", "A"), (2, "http://h.example/a?x=2", "A")]
+    rows += [(3, "http://h.example/b", "B"), (4, "http://alone.example/", "C"), (4, "http://alone.example/", "C")]
+    table = spark.createDataFrame([(k, url, page.format(name)) for k, url, name in rows], "page_id long, url string, html string")
+    found = sorted((r["page_id"], r["text"]) for r in pages.extract_text(table).collect())
+    alone = (4, "Site of us\n\nC one\n\nC two")
+    assert found == [(1, "A one\n\nA two"), *[(2, "A one\n\nA two")] * 2, (3, "B one\n\nB two"), alone, alone]
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
     vectors[100:140] = vectors[100]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,52 +31,61 @@ BLOCKS = frozenset(
     "hr body address details summary".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-FURNITURE = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|"
+_PART = (
+    r"(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|share|sharing|social|related|recommended|comments?|replies|disqus|footer|header)"
-    r"([\s_-]|$)", re.I,
 )
+_PLACE = r"(site|main|top|bottom|left|right|box|bar|list|links?|buttons?|posts?|items?|area|section|slot|unit|widget|wrapper|container|\d+)"
+#: Whole class names and ids of furniture, such as ``menu``, ``site-header`` or ``cookie_notice``, but not ``has-sidebar``.
+FURNITURE = re.compile(rf"({_PLACE}[_-]+)*{_PART}([_-]+({_PART}|{_PLACE}))*", re.I)
 #: Roles that mark a part of the page other than its text.
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page, each with whether it lies inside the article."""
+    """Collects the text blocks of a page, each with the article it lies in and the elements named like furniture around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
-        self.text: list[str] = []
-        self.blocks: list[tuple[str, bool]] = []
+        #: Tag, whether skipped, number of the article and numbers of the elements named like furniture.
+        self.open: list[tuple[str, bool, int, tuple[int, ...]]] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], int]] = []
+        #: For each outermost article or main element, the elements named like furniture around it.
+        self.articles: list[tuple[int, ...]] = []
+        self.named = 0
 
     def _end_block(self) -> None:
         if self.text:
-            block = " ".join("".join(self.text).split())
-            if block:
-                self.blocks.append((block, self._state()[1]))
+            self.blocks.append((self.text, self._state()[1]))
             self.text = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[bool, int, tuple[int, ...]]:
+        return self.open[-1][1:] if self.open else (False, 0, ())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        skipped, inside = self._state()
+        skipped, article, around = self._state()
         if tag in VOID:
             if not skipped:
-                self._end_block() if tag == "hr" else self.text.append(" ")
+                self._end_block() if tag == "hr" else self.text.append((" ", around))
             return
         if tag in BLOCKS or tag in SKIPPED:
             self._end_block()
             if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
                 self.open.pop()
-                skipped, inside = self._state()
+                skipped, article, around = self._state()
         named = dict(attrs)
-        marks = f"{named.get('class') or ''} {named.get('id') or ''}"
-        skipped = (
-            skipped or tag in SKIPPED or named.get("role") in ROLES or "hidden" in named
-            or (tag not in ("body", "html", "article", "main") and bool(FURNITURE.search(marks)))
-        )
-        self.open.append((tag, skipped, inside or tag in ("article", "main")))
+        skipped = skipped or tag in SKIPPED or named.get("role") in ROLES or "hidden" in named
+        if tag in ("article", "main"):
+            if not article and not skipped:
+                self.articles.append(around)
+                article = len(self.articles)
+        elif tag not in ("body", "html"):
+            names = f"{named.get('class') or ''} {named.get('id') or ''}".split()
+            if any(FURNITURE.fullmatch(name) for name in names):
+                self.named += 1
+                around = (*around, self.named)
+        self.open.append((tag, skipped, article, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -91,20 +101,39 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
-            self.text.append(data)
+        skipped, _, around = self._state()
+        if not skipped:
+            self.text.append((data, around))
 
     def close(self) -> None:
         super().close()
         self._end_block()
 
+    def wrappers(self) -> set[int]:
+        """Elements named like furniture that hold the page's longest article or, without any article, most of its text."""
+        articles, elements = Counter(), Counter()
+        for pieces, article in self.blocks:
+            for text, around in pieces:
+                size = len(text.strip())
+                articles[article] += size
+                elements.update(dict.fromkeys(around, size))
+        if self.articles:
+            return set(self.articles[max(range(len(self.articles)), key=lambda k: articles[k + 1])])
+        return {k for k, size in elements.items() if 2 * size > articles.total()}
+
 
 def text_blocks(html: str | None) -> list[tuple[str, bool]]:
     """Text blocks in page order, each with whether it lies inside an article or main element."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    return parser.blocks
+    wrappers = parser.wrappers() if parser.named else set()
+    found = []
+    for pieces, article in parser.blocks:
+        block = " ".join("".join(text for text, around in pieces if wrappers.issuperset(around)).split())
+        if block:
+            found.append((block, article > 0))
+    return found
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:

@@ -128,6 +128,16 @@ def test_page_text_without_furniture(spark):
     assert found == {1: "Tus\n\nOne & two three\n\nShared", 2: "Tus\n\nOne & two three\n\nShared", 3: ""}
 
 
+def test_layout_classes_do_not_hide_the_text():
+    article = "<article><div class='entry-header'><h1>Title</h1></div><p>Long story<span class='share'>Tell</span></p></article>"
+    told = [("Title", True), ("Long story", True)]
+    for name in ("content has-sidebar", "with-header", "sidebar"):
+        assert pages.text_blocks(f"<div class='{name}'>{article}</div><div class='site-header'>Us</div>") == told
+    others = "<div class='related-posts'><article>Other</article></div><div id='comments'><article>So long, so very long</article></div>"
+    assert pages.text_blocks(f"<main>{article}{others}</main>") == told
+    assert pages.text_blocks("<div class='menu'>Home</div><div class='main header'><p>All of the text</p></div>") == [("All of the text", False)]
+
+
 def test_copied_pages_without_article_keep_their_text(spark):
     page = "<div>Site of us</div><p>{0} one</p><p>{0} two</p>"
     rows = [(1, "http://h.example/a?x=1", "A"), (2, "http://h.example/a?x=2", "A"), (2, "http://h.example/a?x=2", "A")]

@@ -280,6 +280,19 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of similar ones, with all its columns."""
-    firsts = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi")
+    """One row of each group of similar documents, that with the smallest ``doc_id``, with all its columns.
+
+    Rows with the same id and text are one document.  Documents without an id
+    are told apart by their text, and kept if they are like no other.
+    """
+    different = checkpointed(docs.withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"]))
+    groups = similar_groups(different.select(F.col("_key").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    firsts = (
+        different.select("_key", "doc_id")
+        .join(groups.select(F.col("doc_id").alias("_key"), "component_id"), "_key")
+        .groupBy("component_id")
+        .agg(first["_key"].alias("_key"))
+        .select("_key")
+    )
+    return different.join(firsts, "_key", "left_semi").select(docs.columns)

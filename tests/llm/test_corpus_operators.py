@@ -53,6 +53,15 @@ def test_similar_groups_match_comparing_all_pairs(docs):
     assert similarity.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_is_kept_of_each_group(spark):
+    rng = random.Random(4)
+    one, other, third, fourth = (_prose(rng, 60) for _ in range(4))
+    rows = [(7, one), (7, one), (7, one), (3, one + " more"), (3, other), (None, third), (None, third), (None, one), (None, fourth), (9, None), (9, None)]
+    kept = similarity.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(3, one + " more"), (3, other), (None, third), (None, fourth), (9, None)]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
+
+
 def test_encoding_long_texts_in_chunks(docs):
     ranks = encoding.read_ranks()
     codec = encoding.encoder(ranks)

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotag_analytics.llm import archive, contamination, encoding, neighbours, pages, quality, sharding, similarity, toxicity
+from geotag_analytics.llm import (
+    archive,
+    contamination,
+    encoding,
+    minhash,
+    neighbours,
+    pages,
+    quality,
+    sharding,
+    similarity,
+    toxicity,
+    whitening,
+)
 from geotag_analytics.sources.tables import read_table
 
 
@@ -56,3 +68,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest other embeddings of every hundredth one."""
     return neighbours.nearest_to_hundredths(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly equal documents, and the one to keep of each."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))

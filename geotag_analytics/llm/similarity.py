@@ -11,9 +11,9 @@ their union.  The join finds every such pair without comparing all texts:
 * Texts with a common signature are candidates, and their sets are compared.
 
 Copies with equal sets are one node.  Candidates are not paired row by row: they
-meet in blocks of bounded size, whose sets are compared at once as a matrix
-product.  What is wanted is the groups, not all pairs within them, so each block
-returns no more links than join its nodes.  No link between groups is missed.
+are compared in blocks of bounded size, by :mod:`~geotag_analytics.llm.comparison`.
+What is wanted is the groups, not all pairs within them.  No link between groups
+is missed.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotag_analytics.llm.columns import blocks
+from geotag_analytics.llm.comparison import groups_among, meetings, picked
 from geotag_analytics.llm.shingles import mix, shingle_sets
 from geotag_analytics.session import checkpointed
 
@@ -36,13 +37,6 @@ FREQUENT, REPEATS = 1_000_000, 2
 CLASS_SHINGLES = 4
 #: Two linked sets' sizes differ by at most a quarter, so they lie in the same band or in neighbouring ones.
 BAND = 1.26
-#: Most shingles and texts of a block of comparisons, and shingles compared in one matrix product.
-BLOCK_SHINGLES, BLOCK_NODES = 1 << 20, 1024
-MATRIX_COLUMNS = 4096
-#: Bytes kept of each hash to compare sets; by chance two differ in fewer than one of 10^14 cases.
-SET_BYTES = 6
-#: Document ids that may be broadcast: 16 MB of them.
-SENT_IDS = 1_000_000
 
 
 def _shared_by_many(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,145 +99,48 @@ def _sketched(text: Column) -> Column:
     return F.arrow_udf(sketch, "struct<size:bigint,high:bigint,low:bigint>")(text)
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A set as a bitmap of two to four bits a shingle; its length is a power of two."""
+    bits = np.zeros(8 << max(0, int(2 * len(shingles) - 1).bit_length() - 3), np.uint8)
+    bits[(shingles % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).tobytes()
+
+
 def _signed(frequent: np.ndarray, text: Column) -> Column:
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, found = [], []
+            sizes, found, sketches = [], [], []
             for block in blocks(batch):
                 for shingles in shingle_sets(block):
                     sizes.append(len(shingles))
                     found.append(signatures(shingles, frequent).view(np.int64))
+                    sketches.append(bitmap(shingles))
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(offsets, np.concatenate(found) if found else np.zeros(0, np.int64))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), lists], ["size", "signatures"])
-
-    return F.arrow_udf(sign, "struct<size:bigint,signatures:array<bigint>>")(text)
-
-
-def _sets(text: Column) -> Column:
-    """Each text's shingles, sorted, packed into the upper ``SET_BYTES`` bytes of their hashes."""
-
-    def make(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            sets = (s for block in blocks(batch) for s in shingle_sets(block))
-            yield pa.array((s.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes() for s in sets), pa.binary())
-
-    return F.arrow_udf(make, "binary")(text)
-
+            columns = [pa.array(sizes, pa.int64()), lists, pa.array(sketches, pa.binary())]
+            yield pa.StructArray.from_arrays(columns, ["size", "signatures", "sketch"])
 
-def _unpacked(packed: pa.Scalar) -> np.ndarray:
-    spread = np.zeros((len(packed.as_buffer()) // SET_BYTES, 8), np.uint8)
-    spread[:, :SET_BYTES] = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, SET_BYTES)
-    return spread.view(">u8").ravel().astype(np.uint64)
+    return F.arrow_udf(sign, "struct<size:bigint,signatures:array<bigint>,sketch:binary>")(text)
 
 
-def _picked(texts: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of texts with ``ids``, which are sent to every executor if they are few enough.
+def may_overlap(sketches: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """Which pairs of sets may overlap enough, by their bitmaps.
 
-    The texts then need no shuffle; beyond ``SENT_IDS`` they are joined by one.
+    Every bit set in only one of two bitmaps stands for a shingle that is in only
+    one of the sets, so no pair that does overlap enough is ruled out.
     """
-    ids = checkpointed(ids)
-    return texts.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", how)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node reachable, for every node with a link."""
-    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = checkpointed(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
-    while True:
-        reached = (
-            both.join(labels.toDF("b", "near"), "b").groupBy(F.col("a").alias("node")).agg(F.min("near").alias("near"))
-        )
-        lowered = labels.join(reached, "node").select("node", "component", F.least("component", "near").alias("lower"))
-        # Besides its neighbours' labels, a node takes over that of the node its label names.
-        jumped = lowered.join(labels.toDF("lower", "further"), "lower").select(
-            "node", "component", F.least("lower", "further").alias("lower")
-        )
-        jumped = checkpointed(jumped)
-        labels = jumped.select("node", F.col("lower").alias("component"))
-        if jumped.where("lower < component").isEmpty():
-            return labels
-
-
-def _sizes_allow(one: str, other: str) -> Column:
-    """Whether sets of these sizes can overlap enough at all."""
-    smaller, larger = F.least(one, other), F.greatest(one, other)
-    return F.col(one).isNotNull() & F.col(other).isNotNull() & (100 * smaller >= OVERLAP * larger)
-
-
-def meetings(signed: DataFrame) -> DataFrame:
-    """``place``, ``node`` and ``size``: any two nodes with a common signature meet at a place.
-
-    ``signed`` has a row for each ``node``, ``size`` and ``signature``.  The place
-    of a signature is the one of its nodes that comes first in a fixed random
-    order.  Near copies have many signatures in common but few places, so that
-    they are compared a few times and not once for each signature.
-    """
-    same = Window.partitionBy("signature")
-    # In order of size, a set that can overlap any other enough can do so with one beside it.
-    by_size = same.orderBy("size", "node")
-    return (
-        signed.withColumn("smaller", F.lag("size").over(by_size))
-        .withColumn("larger", F.lead("size").over(by_size))
-        .withColumn("place", F.min(F.struct(F.xxhash64("node"), "node")).over(same)["node"])
-        .where(_sizes_allow("size", "smaller") | _sizes_allow("size", "larger"))
-        .select("place", "node", "size")
-        .distinct()
-    )
-
-
-def tiles(met: DataFrame) -> DataFrame:
-    """``place``, ``row``, ``column``, ``block`` and ``node``: bounded pieces of the comparisons at each place.
-
-    A place's nodes are dealt into blocks, and each pair of blocks is a tile.
-    However many nodes meet, a task holds two blocks at a time.
-    """
-    blocks_needed = F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_NODES)
-    places = met.groupBy("place").agg(F.ceil(blocks_needed).alias("parts"), F.count("*").alias("nodes"))
-    dealt = met.join(places.where("nodes > 1"), "place").withColumn("block", F.expr("pmod(xxhash64(node, place), parts)"))
-    return dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
-        "place", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "block", "node"
-    )
-
-
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of each left set with each right one."""
-    sizes = np.array([len(s) for s in left + right])
-    _, token, texts = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    several = texts > 1
-    owner, token = owner[several[token]], (np.cumsum(several) - 1)[token[several[token]]]
-    order = np.argsort(token, kind="stable")
-    owner, token = owner[order], token[order]
-    common = np.zeros((len(left), len(right)), np.float32)
-    for first in range(0, int(several.sum()), MATRIX_COLUMNS):
-        start, stop = np.searchsorted(token, [first, first + MATRIX_COLUMNS])
-        holds = np.zeros((len(sizes), MATRIX_COLUMNS), np.float32)
-        holds[owner[start:stop], token[start:stop] - first] = 1
-        common += holds[: len(left)] @ holds[len(left) :].T
-    return common.astype(np.int64)
-
-
-def _links_of_tile(tile: pa.Table) -> pa.Table:
-    """Links that join the same nodes as all links of the tile do, at most one for each node."""
-    nodes, block = tile["node"].to_numpy(), tile["block"].to_numpy()
-    sets = [_unpacked(packed) for packed in tile["shingles"]]
-    across = tile["row"][0] != tile["column"][0]
-    left = np.flatnonzero(block == tile["row"][0].as_py())
-    right = np.flatnonzero(block == tile["column"][0].as_py()) if across else left
-    found = np.arange(len(nodes))
-    if len(left) and len(right):
-        sizes = np.array([len(s) for s in sets])
-        both = _overlaps([sets[i] for i in left], [sets[i] for i in right])
-        linked = 100 * both >= OVERLAP * (sizes[left][:, None] + sizes[right] - both)
-        while True:
-            before = found.copy()
-            found[left] = np.minimum(found[left], np.where(linked, found[right], len(nodes)).min(axis=1))
-            found[right] = np.minimum(found[right], np.where(linked, found[left][:, None], len(nodes)).min(axis=0))
-            if (found == before).all():
-                break
-    joined = found != np.arange(len(nodes))
-    return pa.table({"a": nodes[joined], "b": nodes[found[joined]]})
+    lengths = np.array([len(s) for s in sketches])
+    allowed = np.zeros((len(sizes), len(sizes)), bool)
+    for length in np.unique(lengths):
+        # Bitmaps twice as long are folded; sets that can overlap enough have no other lengths.
+        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        folded = [np.frombuffer(sketches[i], np.uint8) for i in rows]
+        bits = np.array([s if len(s) == length else s[:length] | s[length:] for s in folded])
+        bits = np.unpackbits(bits, axis=1).astype(np.float32)
+        alone = bits.sum(axis=1)[:, None] - bits @ bits.T
+        both = np.minimum(sizes[rows][:, None] - alone, sizes[rows] - alone.T)
+        allowed[np.ix_(rows, rows)] = 100 * both >= OVERLAP * (sizes[rows][:, None] + sizes[rows] - both)
+    return allowed
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -259,19 +156,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nodes = checkpointed(
         sketches.where("size > 0").groupBy("high", "low", "size").agg(F.min("doc_id").alias("node"))
     )
-    copies = sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
-    signed = (
-        _picked(texts, copies, "left_anti")
-        .select(F.col("doc_id").alias("node"), _signed(frequent_shingles(texts), F.col("text")).alias("signed"))
-        .select("node", "signed.size", F.explode("signed.signatures").alias("signature"))
+    copies = checkpointed(
+        sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti").select(F.col("doc_id").alias("node"))
     )
-    met = checkpointed(meetings(signed))
-    compared = tiles(met)
-    sets = _picked(texts, met.select(F.col("node").alias("doc_id")).distinct(), "left_semi").select(
-        F.col("doc_id").alias("node"), _sets(F.col("text")).alias("shingles")
+    different = picked(texts.toDF("node", "text"), copies, "node", "left_anti")
+    signed = checkpointed(
+        different.select("node", _signed(frequent_shingles(texts), F.col("text")).alias("signed")).select("node", "signed.*")
     )
-    links = compared.join(sets, "node").groupBy("place", "row", "column").applyInArrow(_links_of_tile, "a long, b long")
-    groups = nodes.join(components(links), "node", "left").select(
+    met = checkpointed(meetings(signed.select("node", F.explode("signatures").alias("signature"))))
+    found = groups_among(met, signed.select("node", "size", "sketch"), different, may_overlap, OVERLAP)
+    groups = nodes.join(found, "node", "left").select(
         "high", "low", "size", F.coalesce("component", "node").alias("component_id")
     )
     return sketches.join(groups, ["high", "low", "size"], "left").select(
@@ -285,14 +179,17 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows with the same id and text are one document.  Documents without an id
     are told apart by their text, and kept if they are like no other.
     """
-    different = checkpointed(docs.withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"]))
-    groups = similar_groups(different.select(F.col("_key").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    told = docs.select(row.alias("row"), "doc_id", "text").dropDuplicates(["doc_id", "text"])
+    # Stored, so that the numbers given to the documents stay the same.
+    different = checkpointed(told.select("row", F.monotonically_increasing_id().alias("key")))
+    groups = similar_groups(different.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     firsts = (
-        different.select("_key", "doc_id")
-        .join(groups.select(F.col("doc_id").alias("_key"), "component_id"), "_key")
+        different.select("key", "row.doc_id")
+        .join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
         .groupBy("component_id")
-        .agg(first["_key"].alias("_key"))
-        .select("_key")
+        .agg(first["key"].alias("key"))
+        .select("key")
     )
-    return different.join(firsts, "_key", "left_semi").select(docs.columns)
+    return different.join(firsts, "key", "left_semi").select("row.*")

@@ -1,4 +1,4 @@
-"""Approximate aggregates and a solve-time model for very large report tables.
+"""Approximate aggregates for very large report tables.
 
 * Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``), one
   small sketch per month instead of a shuffle of every distinct value.
@@ -19,16 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotag_analytics.functions import STATE_LABELS, row_hash
-from geotag_analytics.operators.scalars import with_scalars
-
 
 def _sketchable(text: str) -> F.Column:
     """Text with a fixed prefix: the sketch skips empty strings, which are real values here."""
     return F.concat(F.lit("v:"), F.col(text))
 
 
-def approx_distinct_counts(reports: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_counts(reports: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per month: estimated distinct districts, tags and report ids (HLL sketches)."""
     base = reports.groupBy("year_month").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable("district"), lg_config_k)).alias("districts_est"),
@@ -81,43 +78,3 @@ def approx_top_tags(reports: DataFrame, k: int = 20, counters: int = 2000) -> Da
     partial = tags.mapInPandas(_misra_gries(counters), "tag string, est_count long")
     summed = partial.groupBy("tag").agg(F.sum("est_count").alias("est_count"))
     return summed.orderBy(F.desc("est_count"), "tag").limit(k)
-
-
-DONE = STATE_LABELS[2]
-
-
-def training_rows(reports: DataFrame, holdout: float = 0.2, seed: int = 42) -> DataFrame:
-    """Finished reports with known, non-negative solve days, outside the hashed holdout."""
-    return reports.where(
-        (F.col("state") == DONE)
-        & F.col("solve_days").isNotNull()
-        & (F.col("solve_days") >= 0)
-        & (row_hash("record_id", seed) >= F.lit(holdout * 2**32))
-    )
-
-
-def fit_solve_days(train: DataFrame, min_support: int = 50, accuracy: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """Median-by-type model: per primary type with enough rows, else the overall median.
-
-    Absolute error is minimised by a median, so each group predicts its
-    median; small groups fall back to the overall median.  Returns the
-    per-type table and the one-row overall median.
-    """
-    overall = train.agg(F.percentile_approx("solve_days", 0.5, accuracy).alias("overall"))
-    per_type = (
-        train.groupBy("primary_type")
-        .agg(F.count(F.lit(1)).alias("support"), F.percentile_approx("solve_days", 0.5, accuracy).alias("typed"))
-        .where(F.col("support") >= min_support)
-        .select("primary_type", "typed")
-    )
-    return per_type, overall
-
-
-def predict_solve_days(reports: DataFrame, holdout: float = 0.2, seed: int = 42) -> DataFrame:
-    """Expected solve days for every distinct report id, learned from finished reports."""
-    per_type, overall = fit_solve_days(training_rows(reports, holdout, seed))
-    scored = (
-        with_scalars(reports.select("record_id", "primary_type").join(per_type, "primary_type", "left"), overall)
-        .select("record_id", F.greatest(F.coalesce("typed", "overall"), F.lit(0.0)).alias("p"))
-    )
-    return scored.groupBy("record_id").agg(F.avg("p").alias("predicted_solve_days"))

@@ -12,6 +12,7 @@ from geotag_analytics.sources.tables import read_table, table_path
 REPORTS = "complaint_reports"
 LITE = "reports_lite"
 UPDATES = "report_updates"
+ORDERS = "work_orders"
 
 
 def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:

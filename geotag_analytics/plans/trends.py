@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotag_analytics.operators import clean, offices, trends, updates
+from geotag_analytics.operators import clean, incidents, offices, trends, updates
 from geotag_analytics.plans.inputs import UPDATES, raw_reports, reports
 from geotag_analytics.session import use_utc
 from geotag_analytics.sources.tables import read_table
@@ -30,3 +30,8 @@ def office_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return updates.status_history(read_table(spark, data_dir, UPDATES))
+
+
+def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident that each report belongs to, so that work is planned and counted once."""
+    return incidents.incident_groups(reports(spark, data_dir))

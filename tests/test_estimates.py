@@ -1,4 +1,4 @@
-"""Sketch estimates against exact answers, and the solve-time model on held-out rows."""
+"""Sketch estimates against exact answers."""
 
 from __future__ import annotations
 
@@ -71,20 +71,3 @@ def test_small_summaries_stay_within_bound(spark):
     got = {row["tag"]: row["est_count"] for row in estimates.approx_top_tags(df, 7, counters=50).collect()}
     assert set(got) == {f"t{i}" for i in range(7)}
     assert all(exact[t] - total / 51 <= est <= exact[t] for t, est in got.items())
-
-
-def test_model_beats_median_on_held_out_rows(spark):
-    """On rows where solve days depend on the type, the model beats the overall median."""
-    rows = []
-    for i in range(3000):
-        kind = ["road", "canal", "light"][i % 3]
-        base = {"road": 4.0, "canal": 40.0, "light": 12.0}[kind]
-        rows.append((i, kind, "เสร็จสิ้น", base + (i * 7919) % 5))
-    df = spark.createDataFrame(rows, "record_id long, primary_type string, state string, solve_days double")
-    pred = {r["record_id"]: r["predicted_solve_days"] for r in estimates.predict_solve_days(df).collect()}
-    assert len(pred) == 3000 and min(pred.values()) >= 0
-    held = df.where(estimates.row_hash("record_id") < F.lit(0.2 * 2**32)).collect()
-    median = sorted(r["solve_days"] for r in estimates.training_rows(df).collect())[len(estimates.training_rows(df).collect()) // 2]
-    model_mae = sum(abs(pred[r["record_id"]] - r["solve_days"]) for r in held) / len(held)
-    median_mae = sum(abs(median - r["solve_days"]) for r in held) / len(held)
-    assert model_mae < median_mae

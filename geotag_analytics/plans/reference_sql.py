@@ -457,6 +457,11 @@ PARQUET_SINK_SQL = CLEANED_REPORTS_SQL
 CLEAN_LITE_REPORTS_SQL = CLEANED_LITE_REPORTS_SQL
 
 
+LIVE_STATUS_BOARD_SQL = f"""
+SELECT district, state, count(*) AS complaint_count, count(*) FILTER (WHERE count_reopen > 0) AS reopened_count
+FROM ({REPORT_UPSERT_SQL}) WHERE district IS NOT NULL GROUP BY ALL"""
+
+
 def _row_counts(datasets: dict[str, str]) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS dataset, count(*) AS row_count FROM ({statement})"

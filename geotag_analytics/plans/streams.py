@@ -15,7 +15,7 @@ from geotag_analytics.plans.inputs import REPORTS, UPDATES
 from geotag_analytics.session import storage_path, use_utc
 from geotag_analytics.sources.cache import cache_key
 from geotag_analytics.sources.tables import table_path
-from geotag_analytics.streaming import jobs
+from geotag_analytics.streaming import board, jobs
 
 
 MAX_FILES = 1_000
@@ -48,3 +48,12 @@ def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.stream_latest_status(spark, **_source(spark, data_dir, UPDATES, "stream_latest_status"))
+
+
+def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports in each status per district, brought up to date with what arrived since the last run."""
+    reports, updates = (_source(spark, data_dir, name, "live_status_board") for name in (REPORTS, UPDATES))
+    # Progress belongs to both inputs together.
+    root = f"{reports['table']}/{updates['table'].rstrip('/').split('/')[-2]}"
+    where = [{name: source[name] for name in ("source", "pattern", "max_files")} for source in (reports, updates)]
+    return board.live_status_board(spark, *where, table=f"{root}/board", checkpoint=f"{root}/progress")

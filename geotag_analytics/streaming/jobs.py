@@ -20,7 +20,7 @@ from geotag_analytics.streaming.sinks import batch_writer, compact, current_rows
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
+def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state (dedupe keys, per-report status) off the JVM heap."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, ""):
@@ -35,7 +35,7 @@ def _compact_if_long(spark: SparkSession, query, table: str, keys: list[str], sc
         compact(spark, table, keys, schema)
 
 
-def _file_stream(spark: SparkSession, source: str, pattern: str | None, max_files: int | None) -> DataFrame:
+def file_stream(spark: SparkSession, source: str, pattern: str | None, max_files: int | None) -> DataFrame:
     static = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
     schema = static.parquet(source).schema
     reader: DataStreamReader = spark.readStream.schema(schema)
@@ -60,7 +60,7 @@ def stream_clean_reports(
     committed, so each input row lands exactly once even across restarts;
     late rows are kept like any other.  Returns the table as stored so far.
     """
-    cleaned = clean_reports(_file_stream(spark, source, pattern, max_files))
+    cleaned = clean_reports(file_stream(spark, source, pattern, max_files))
     query = (
         cleaned.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -91,9 +91,9 @@ def stream_monthly_counts(
     No watermark is set: a late report updates its own month however late it
     is.  The key space is months x types, so the state stays small.
     """
-    _use_rocksdb_state(spark)
+    use_rocksdb_state(spark)
     counts = (
-        clean_reports(_file_stream(spark, source, pattern, max_files))
+        clean_reports(file_stream(spark, source, pattern, max_files))
         .groupBy("year_month", "primary_type")
         .agg(F.count(F.lit(1)).alias("complaint_count"))
     )
@@ -136,8 +136,8 @@ def stream_latest_status(
     latest update per report is a stateful ``max_by`` over (updated_at,
     update_id), so arrival order does not matter.
     """
-    _use_rocksdb_state(spark)
-    updates = _file_stream(spark, source, pattern, max_files).dropDuplicates(["update_id"])
+    use_rocksdb_state(spark)
+    updates = file_stream(spark, source, pattern, max_files).dropDuplicates(["update_id"])
     order = F.struct("updated_at", "update_id")
     payload = F.struct("update_id", "updated_at", *STATE_FLAGS, "count_reopen", "solve_days", "last_activity")
     latest = (

@@ -33,7 +33,7 @@ JOBS = {
     trends: [
         "district_month_matrix", "backlog_by_month", "reopen_rate_by_type", "office_scorecard", "status_history",
     ],
-    streams: ["stream_clean_reports", "stream_monthly_counts", "stream_latest_status"],
+    streams: ["stream_clean_reports", "stream_monthly_counts", "stream_latest_status", "live_status_board"],
 }
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
 TABLES = ("complaint_reports", "reports_lite", "report_updates")
@@ -75,7 +75,7 @@ ODD_CASES = [
     (load, "clean_reports"), (load, "quarantine_rejects"), (load, "dedupe_reports"), (load, "report_upsert"),
     (load, "clean_lite_reports"), (dashboard, "summary_stats"), (dashboard, "resample_day"),
     (maps, "district_bubbles"), (maps, "sample_per_period"), (network, "tag_cooccurrence"),
-    (streams, "stream_latest_status"), (trends, "backlog_by_month"), (trends, "office_scorecard"),
+    (streams, "stream_latest_status"), (streams, "live_status_board"), (trends, "backlog_by_month"), (trends, "office_scorecard"),
     (trends, "status_history"),
 ]
 

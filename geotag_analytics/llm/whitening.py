@@ -35,8 +35,8 @@ INNER_STEPS, INNER_DROP = 5, 0.1
 OUTER_STEPS = 60
 #: Subspace vectors for each wanted component before it is condensed.
 SUBSPACE = 10
-#: Numbers of a stored block of rows.
-BLOCK_NUMBERS = 1 << 18
+#: Numbers of a stored block of rows, and of a partition; every pass over the data starts a task for each partition.
+BLOCK_NUMBERS, PARTITION_NUMBERS = 1 << 18, 1 << 21
 
 Product = Callable[[np.ndarray], np.ndarray]
 
@@ -209,7 +209,8 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     sums = [int(row[1]) for row in by_place.agg(F.sum(F.col("x").cast("decimal(20,0)"))).orderBy("place").collect()]
     values, axes = np.zeros(0), np.zeros((width, 0))
     if n:
-        packed = checkpointed(different.mapInArrow(_packed, "block binary"))
+        parts = -(-n * width // PARTITION_NUMBERS)
+        packed = checkpointed(different.coalesce(parts).mapInArrow(_packed, "block binary"))
         centre = np.array([s / n for s in sums])
         variance = _summed(packed, centre, lambda rows: np.array([(rows * rows).sum()]))[0] / n
 

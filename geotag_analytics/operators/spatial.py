@@ -142,22 +142,32 @@ def density_surface(
 def marker_clusters(
     reports: DataFrame, period: str | None = None, zooms: Sequence[int] = tuple(range(10, 19))
 ) -> DataFrame:
-    """Square clusters per zoom level: cell side 360 / 2^(zoom + 2) degrees, count and centroid."""
-    zoom_list = F.array(*[F.lit(int(z)) for z in zooms])
-    rows = period_filter(reports, period).select("lat", "lon", F.explode(zoom_list).alias("zoom"))
-    side = F.lit(360.0) / F.pow(F.lit(2.0), F.col("zoom") + 2)
+    """Square clusters per zoom level: cell side 360 / 2^(zoom + 2) degrees, count and centroid.
+
+    Four cells of a zoom level make up one of the level before.  Reports are
+    grouped once, at the highest level, and the other levels add up its cells.
+    """
+    highest = max(zooms)
+    side = F.lit(360.0 / 2 ** (highest + 2))
+    cells = (
+        period_filter(reports, period)
+        .groupBy(F.floor(F.col("lat") / side).alias("lat_idx"), F.floor(F.col("lon") / side).alias("lon_idx"))
+        .agg(F.count(F.lit(1)).alias("points"), F.sum("lat").alias("lat"), F.sum("lon").alias("lon"))
+    )
+    levels = F.explode(F.array(*[F.lit(int(z)) for z in zooms]))
+    count = F.sum("points")
     return (
-        rows.groupBy(
+        cells.withColumn("zoom", levels)
+        .groupBy(
             "zoom",
-            F.floor(F.col("lat") / side).cast("bigint").alias("lat_idx"),
-            F.floor(F.col("lon") / side).cast("bigint").alias("lon_idx"),
+            F.expr(f"shiftright(lat_idx, {highest} - zoom)").alias("lat_idx"),
+            F.expr(f"shiftright(lon_idx, {highest} - zoom)").alias("lon_idx"),
         )
         .agg(
-            F.count(F.lit(1)).alias("point_count"),
-            F.avg("lat").alias("centre_lat"),
-            F.avg("lon").alias("centre_lon"),
+            count.alias("point_count"),
+            (F.sum("lat") / count).alias("centre_lat"),
+            (F.sum("lon") / count).alias("centre_lon"),
         )
-        .withColumn("zoom", F.col("zoom").cast("int"))
     )
 
 

@@ -24,6 +24,7 @@ from geotag_analytics.sources import parquet
 from geotag_analytics.session import use_utc
 from geotag_analytics.sources.cache import cached_load as load_cached
 from geotag_analytics.sources.cache import input_fingerprint
+from geotag_analytics.sources.monthly import MonthlyTable
 from geotag_analytics.sources.tables import read_table, table_path
 
 
@@ -67,19 +68,35 @@ def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.dedupe_reports(reports(spark, data_dir))
 
 
-def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge delivered status updates into the stored cleaned table.
+def merge_updates(table: MonthlyTable, reports: DataFrame, delivered: DataFrame, delivery: str) -> None:
+    """Bring ``table`` up to date: ``reports`` with all updates ``delivered`` so far.
 
-    The merged table is written to a folder keyed by the report and update
-    inputs; a rerun with the same updates finds the finished table and changes
-    nothing.
+    Only months with a report whose latest update is new are written again.
+    ``delivery`` tells one state of the delivered updates from another; the same
+    one again changes nothing.
     """
+    version, done, _ = table.current()
+    if done == delivery:
+        return
+    order = F.max(F.struct("updated_at", "update_id"))
+    latest = delivered.groupBy("record_id").agg(order.alias("latest")).select("record_id", "latest.*")
+    touched = reports.select("record_id", "year_month")
+    if version:
+        before = table.read_extra().withColumnsRenamed({"updated_at": "old_at", "update_id": "old_id"})
+        same = F.col("old_at").eqNullSafe(F.col("updated_at")) & F.col("old_id").eqNullSafe(F.col("update_id"))
+        changed = latest.join(before, "record_id", "full").where(~same).select("record_id")
+        touched = touched.join(changed, "record_id", "left_semi")
+    months = [row[0] for row in touched.select("year_month").distinct().collect()]
+    rows = updates.apply_updates(reports.where(F.col("year_month").isin(months)), delivered)
+    table.replace(rows, months, delivery, latest)
+
+
+def report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge delivered status updates into the stored current table, in the months that they touch."""
     base = clean.dedupe_reports(reports(spark, data_dir))
-    key = input_fingerprint(spark, table_path(data_dir, UPDATES))
-    root = output_dir(spark, data_dir, "reports_current") + f"/updates={key}"
-    merged = updates.apply_updates(base, read_table(spark, data_dir, UPDATES))
-    built = parquet.build_once(spark, root, lambda: merged, partition_by="year_month")
-    return parquet.read_stored(spark, built, base.schema)
+    table = MonthlyTable(spark, output_dir(spark, data_dir, "reports_current"), base.schema)
+    merge_updates(table, base, read_table(spark, data_dir, UPDATES), input_fingerprint(spark, table_path(data_dir, UPDATES)))
+    return table.read()
 
 
 def bounds_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,16 +92,16 @@ def map_datasets(table: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def map_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every map dataset to its own folder; timeline features as GeoJSON lines.
-
-    Returns one (dataset, row_count) row per dataset, counted from what was written.
-    """
-    table = reports(spark, data_dir)
-    root = output_dir(spark, data_dir, "maps")
+def write_maps(spark: SparkSession, table: DataFrame, root: str) -> DataFrame:
+    """Write every map dataset to its own folder under ``root``; timeline features as GeoJSON lines."""
     counts = write_datasets(spark, map_datasets(table), root)
     features = f"{root}/timeline_features"
     spatial.as_geojson(spatial.timeline_features(table)).write.mode("overwrite").text(features)
     lines = spark.read.text(features).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     timeline = lines.select(F.lit("timeline_features").alias("dataset"), "row_count")
     return counts.unionByName(timeline).orderBy("dataset")
+
+
+def map_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all maps; returns one (dataset, row_count) row per dataset, counted from what was written."""
+    return write_maps(spark, reports(spark, data_dir), output_dir(spark, data_dir, "maps"))

@@ -128,11 +128,9 @@ def graph_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.graph_modularity(graph, parts)
 
 
-def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the graph once, score and partition it once, and write every network table."""
-    graph, parts = _graph_and_partition(spark, data_dir)
-    scores = _scores(spark, data_dir, graph)
-    datasets = {
+def network_tables(graph: build.TagGraph, parts: DataFrame, scores: DataFrame) -> dict[str, DataFrame]:
+    """Every network table of one graph, its partition ``parts`` and centrality ``scores``."""
+    return {
         "graph_stats": report.graph_stats(graph, parts),
         "top_degree_nodes": build.top_degree_nodes(graph),
         "top_connections": build.top_connections(graph),
@@ -140,4 +138,10 @@ def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "centrality_table": scores,
         "graph_attributes": report.graph_attributes(graph, parts),
     }
+
+
+def graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the graph once, score and partition it once, and write every network table."""
+    graph, parts = _graph_and_partition(spark, data_dir)
+    datasets = network_tables(graph, parts, _scores(spark, data_dir, graph))
     return write_datasets(spark, datasets, output_dir(spark, data_dir, "network"))

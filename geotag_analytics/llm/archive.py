@@ -45,7 +45,8 @@ def _header_lines(*lines: tuple[str, Column]) -> Column:
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write ``page_id``, ``url`` and ``html`` of every page as WARC records under ``path``.
 
-    A null html is an empty payload.  Payloads under ``least_bytes`` are always
+    A null html is an empty payload.  A page without an id revisits the one with
+    the smallest id; if no page of a payload has an id, all are responses.  Payloads under ``least_bytes`` are always
     responses.  Two different payloads with one digest would be an error.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
@@ -64,7 +65,8 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
                     F.octet_length("payload").alias("payload_bytes")).write.option("compression", "zstd").parquet(
         f"{path}/payloads")
     owners = pages.sparkSession.read.parquet(f"{path}/payloads").drop("payload")
-    revisit = (F.col("page_id") != F.col("first_page")) & (F.col("payload_bytes") >= least_bytes)
+    another = F.col("first_page").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page"))
+    revisit = another & (F.col("payload_bytes") >= least_bytes)
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"),

@@ -79,7 +79,7 @@ def grow_forest(sample: np.ndarray, trees: int = TREES, leaf_rows: int = LEAF_RO
     roots = [grow(np.arange(len(sample))) for _ in range(trees)]
     width = sample.shape[1] if sample.ndim == 2 else 0
     return Forest(
-        np.array(normals).reshape(-1, width), np.array(offsets), np.array(children, int).reshape(-1, 2), roots
+        np.array(normals).reshape(len(normals), width), np.array(offsets), np.array(children, int).reshape(-1, 2), roots
     )
 
 

@@ -33,7 +33,8 @@ def _located(docs: DataFrame) -> DataFrame:
     size = (F.octet_length(text) + OVERHEAD).cast("long")
     crc = F.crc32(text)
     lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
-    row = F.shiftrightunsigned(F.xxhash64("doc_id"), 48)
+    # The row's number tells repeated rows apart, so that they need not share a shard.
+    row = F.shiftrightunsigned(F.xxhash64("doc_id", F.monotonically_increasing_id()), 48)
 
     def key(position: Column) -> Column:
         return F.shiftleft(position.cast("long"), 48) + F.shiftleft(crc, 16) + row

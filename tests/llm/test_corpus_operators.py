@@ -12,6 +12,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from geotag_analytics.llm import archive, chat, contamination, encoding, neighbours, pages, quality, sharding, similarity, toxicity
 
@@ -130,6 +131,28 @@ def test_shards_are_even_and_gapless(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_one_row_repeated_often_is_spread_over_shards(spark):
+    rows = [(7, "copy" * 20, "en")] * 1000 + [(k, "x" * (k % 150), "en") for k in range(100, 2100)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    sizes = [r[1] for r in placed.groupBy("shard").agg(F.sum("size")).collect()]
+    assert len(sizes) == 24 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_archived_copies_without_page_id(spark):
+    rows = [(None, "u", "<p>a"), (4, "u", "<p>a"), (None, "u", "<p>b"), (None, "u", "<p>b")]
+    found = archive.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"] or 0, r["record_type"], r["refers_to"] or 0) for r in found) == [
+        (0, "response", 0), (0, "response", 0), (0, "revisit", 4), (4, "response", 0)
+    ]
+    for r in found:
+        assert bytes(r["record"]).endswith((b"" if r["record_type"] == "revisit" else bytes(r["payload"])) + b"\r\n\r\n")
+
+
+def test_no_usable_vectors(spark):
+    for rows in ([], [(100, None), (200, [0.0, 0.0])], [(100, [1.0, 2.0])]):
+        assert neighbours.nearest_to_hundredths(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).count() == 0
+
+
 def test_page_text_without_furniture(spark):
     page = "<nav><a>Menu</a></nav><div class='ad'>Buy</div><div>Site of {0}</div><article><h1>T{0}</h1><p>One &amp; two<br>three<p>Shared</article><footer>F"
     rows = [(k, f"http://h.example/a/{k}", page.format("us" if k < 9 else k)) for k in (1, 2)] + [(3, None, None)]

@@ -179,10 +179,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows with the same id and text are one document.  Documents without an id
     are told apart by their text, and kept if they are like no other.
     """
+    told = docs.dropDuplicates(["doc_id", "text"])
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
-    told = docs.select(row.alias("row"), "doc_id", "text").dropDuplicates(["doc_id", "text"])
     # Stored, so that the numbers given to the documents stay the same.
-    different = checkpointed(told.select("row", F.monotonically_increasing_id().alias("key")))
+    different = checkpointed(told.select(row.alias("row"), F.monotonically_increasing_id().alias("key")))
     groups = similar_groups(different.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
     firsts = (

@@ -46,8 +46,9 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     """Write ``page_id``, ``url`` and ``html`` of every page as WARC records under ``path``.
 
     A null html is an empty payload.  A page without an id revisits the one with
-    the smallest id; if no page of a payload has an id, all are responses.  Payloads under ``least_bytes`` are always
-    responses.  Two different payloads with one digest would be an error.
+    the smallest id; if no page of a payload has an id, all are responses.
+    Payloads under ``least_bytes`` are always responses.  Two different payloads
+    with one digest would be an error.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digest = F.sha2(payload, 256)
@@ -101,38 +102,50 @@ def _field(name: str) -> Column:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record with its header fields, headers and full payload.
 
-    ``payload_bytes`` and ``payload_digest`` are measured on the stored payload,
-    which must match the digest it is stored under and the one in the header.
+    ``captured`` is the page's HTTP message, rebuilt for revisits too.
+    ``payload``, ``payload_bytes`` and ``payload_digest`` are read from it; a
+    payload that does not match the record's own digest raises an error.
     ``record`` holds the bytes as a WARC file has them.
     """
-    stored = spark.read.parquet(f"{path}/payloads").select(
-        "digest",
-        "payload",
-        (F.sha2("payload", 256) == F.col("digest")).alias("intact"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        base32_sha1(F.col("payload")).alias("payload_digest"),
-    )
     kind = _field("WARC-Type")
     page = F.regexp_extract(F.coalesce(_field("WARC-Record-ID"), F.lit("")), r"<urn:page:(-?\d+)>", 1)
     refers = F.regexp_extract(F.coalesce(_field("WARC-Refers-To"), F.lit("")), r"<urn:page:(-?\d+)>", 1)
-    intact = F.col("intact") & (_field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), "payload_digest"))
-    body = F.when(kind == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return (
+    http = F.encode("http", "UTF-8")
+    ending = F.lit(b"\r\n\r\n")
+    rebuilt = (
         spark.read.parquet(f"{path}/records")
-        .join(stored, "digest")
+        .join(spark.read.parquet(f"{path}/payloads").select("digest", "payload"), "digest")
         .select(
             F.when(page != "", page).cast("long").alias("page_id"),
             _field("WARC-Target-URI").alias("url"),
-            F.when(intact, F.col("payload_bytes")).otherwise(
-                F.raise_error(F.lit("a stored payload does not match its digest"))
-            ).alias("payload_bytes"),
-            "payload_digest",
             kind.alias("record_type"),
             F.when(refers != "", refers).cast("long").alias("refers_to"),
+            _field("WARC-Payload-Digest").alias("stated"),
+            "header",
+            "http",
+            F.concat(http, "payload").alias("captured"),
+        )
+    )
+    payload = F.substring("captured", F.octet_length("http") + 1, F.octet_length("captured"))
+    intact = F.col("stated") == F.concat(F.lit("sha1:"), "payload_digest")
+    message = F.when(F.col("record_type") == "revisit", http).otherwise(F.col("captured"))
+    return (
+        rebuilt.withColumn("payload", payload)
+        .withColumn("payload_digest", base32_sha1(F.col("payload")))
+        .select(
+            "page_id",
+            "url",
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            F.when(intact, F.col("payload_digest")).otherwise(
+                F.raise_error(F.lit("a payload does not match the digest of its record"))
+            ).alias("payload_digest"),
+            "record_type",
+            "refers_to",
             "header",
             "http",
             "payload",
-            F.concat(F.encode(F.concat("header", "http"), "UTF-8"), body, F.lit(b"\r\n\r\n")).alias("record"),
+            "captured",
+            F.concat(F.encode("header", "UTF-8"), message, ending).alias("record"),
         )
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 BUDGET, HISTORY = 2_048, 512
-BYTES_A_TOKEN = 4
+#: The two control strings, one special token each, and the two line ends of a turn.
 TURN_TOKENS = 4
 
 
@@ -39,17 +39,23 @@ def _unescape_role(role: Column) -> Column:
 def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Windows of all conversations: ``conv_id``, ``window``, ``text``, ``repeated`` and ``loss``.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
-    not read.  A null role or text is empty; rows with equal turn numbers follow
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, and ``tokens`` if
+    the turns have been counted, role and control strings included; other columns are not
+    read.  A turn without a count is taken to have as many tokens as bytes, which
+    is the most a byte-level vocabulary makes of it; with counts, windows hold
+    more.  A null role or text is empty; rows with equal turn numbers follow
     in order of role and text, repeated rows are all kept.  ``repeated`` counts
     the leading turns that an earlier window had as new.  ``loss`` lists start
-    and length, in characters of ``text``, of each new assistant text.  A turn
-    that alone exceeds the budget is kept whole in a window of its own.
+    and length, in characters of ``text``, of each new assistant text.  No window
+    exceeds the budget, except where the system turn and one other do so by
+    themselves: these are kept whole and get no history.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     head = F.concat(F.lit(START), _escape_role(role), F.lit("\n"))
+    most_tokens = F.octet_length(F.concat(_escape_role(role), escape(text))).cast("long") + TURN_TOKENS
+    counted = [F.col("tokens").cast("long")] if "tokens" in turns.columns else []
     placed = turns.select(
         "conv_id",
         F.row_number().over(order).alias("nth"),
@@ -57,7 +63,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
         F.length(head).alias("head_chars"),
         F.length(escape(text)).alias("text_chars"),
         F.concat(head, escape(text), F.lit(END + "\n")).alias("shown"),
-        (F.ceil(F.octet_length(text) / BYTES_A_TOKEN) + TURN_TOKENS).alias("tokens"),
+        F.coalesce(*counted, most_tokens).alias("tokens"),
         "turn",
         "text",
     )
@@ -74,7 +80,8 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
         F.floor(F.col("before") / room), F.floor((F.col("before") + F.col("tokens") - 1) / room)
     )
     recent = Window.partitionBy("conv_id").orderBy("before").rangeBetween(-history, 0)
-    marked = summed.select("*", blocks.alias("blocks"), F.min("nth").over(recent).alias("begin"))
+    begin = F.when(F.col("tokens") > room, F.col("nth")).otherwise(F.min("nth").over(recent))
+    marked = summed.select("*", blocks.alias("blocks"), begin.alias("begin"))
     marked = marked.withColumn("opens", ~F.col("blocks").eqNullSafe(F.lag("blocks").over(order)))
     turn = F.struct(
         "nth", "opens", "begin", "at", "head_chars", "text_chars", "shown", (F.col("role") == "assistant").alias("learned")

@@ -5,9 +5,11 @@ All texts, pages and chat turns are made up for these tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +113,29 @@ def test_conversations_survive_formatting(spark):
     assert [tuple(t) for t in back[None]["turns"]] == [("odd\nrole", "|")]
 
 
+def test_windows_keep_to_the_token_budget(spark):
+    rng = random.Random(6)
+    texts = ["7 1 " * rng.randrange(1, 60) if k % 3 else "ก็👍" * rng.randrange(1, 40) for k in range(300)]
+    rows = [(k % 4, k, "system" if k < 3 else ("user", "assistant")[k % 2], text) for k, text in enumerate(texts)]
+    rows.append((1, 500, "user", "9 " * 2000))
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    codec = encoding.encoder(encoding.read_ranks())
+
+    def tokens(shown: str) -> int:
+        parts = re.split(r"(<\|im_start\|>|<\|im_end\|>)", shown)
+        return len(parts) // 2 + sum(len(codec.encode_ordinary(part)) for part in parts[::2])
+
+    counted = {k: tokens(f"{chat.START}{role}\n{text}{chat.END}\n") for _, k, role, text in rows}
+    counts = spark.createDataFrame(list(counted.items()), "turn long, tokens long")
+    windows = {}
+    for name, turns in (("bytes", table), ("counts", table.join(counts, "turn"))):
+        windows[name] = [r["text"] for r in chat.format_conversations(turns, 1000, 200).collect()]
+        for text in windows[name]:
+            others = text.count(chat.START) - text.startswith(f"{chat.START}system")
+            assert others == 1 or tokens(text) <= 1000
+    assert len(windows["counts"]) < len(windows["bytes"])
+
+
 def test_archive_gives_pages_back(spark):
     rows = [(3, "http://a/3", "<p>é"), (1, None, "<p>é"), (2, "http://a/\r\nX: y", None), (5, "http://a/5", "")]
     found = {r["page_id"]: r for r in archive.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
@@ -118,6 +143,20 @@ def test_archive_gives_pages_back(spark):
         1: ("response", None, "<p>é"), 3: ("revisit", 1, "<p>é"), 2: ("response", None, ""), 5: ("revisit", 2, "")
     }
     assert found[2]["payload_digest"] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+    digest = base64.b32encode(hashlib.sha1("<p>é".encode()).digest()).decode()
+    message = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 5\r\n\r\n"
+    start = "WARC/1.1\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:page:{}>\r\nWARC-Date: 2024-01-01T00:00:00Z\r\n"
+    kind = "Content-Type: application/http;msgtype=response\r\n"
+    assert bytes(found[1]["record"]).decode() == (
+        start.format("response", 1) + f"WARC-Payload-Digest: sha1:{digest}\r\n{kind}"
+        f"Content-Length: {len(message) + 5}\r\n\r\n{message}<p>é\r\n\r\n"
+    )
+    assert bytes(found[3]["record"]).decode() == (
+        start.format("revisit", 3) + f"WARC-Target-URI: http://a/3\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+        f"WARC-Refers-To: <urn:page:1>\r\nWARC-Profile: {archive.PROFILE}\r\n{kind}"
+        f"Content-Length: {len(message)}\r\n\r\n{message}\r\n\r\n"
+    )
+    assert {(r["payload_bytes"], bytes(r["captured"]).decode()) for r in (found[1], found[3])} == {(5, message + "<p>é")}
 
 
 def test_shards_are_even_and_gapless(spark):

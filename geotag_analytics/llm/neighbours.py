@@ -3,8 +3,8 @@
 Each tree halves the space again and again by hyperplanes between random pairs
 of sample vectors.  Every vector is filed under one leaf of each tree.  A query
 walks all trees through one priority queue that always opens the most promising
-branch of any tree; the vectors of the leaves it reaches are the candidates,
-which are then ranked by their exact distance.
+branch of any tree.  Queries are sent to the leaves they open, and each leaf
+answers all of its queries at once with the rows nearest by exact distance.
 
 Equal vectors are filed and searched once, so a vector repeated on a large part
 of all rows costs no more than any other.
@@ -13,7 +13,7 @@ of all rows costs no more than any other.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +25,12 @@ from geotag_analytics.session import checkpointed
 
 NEAREST = 10
 TREES = 8
-LEAF_ROWS = 48
+LEAF_ROWS = 400
+#: Rows the trees are grown on.  A leaf of a larger table is parted, so that no task holds much more than a leaf's rows.
 SAMPLE_ROWS = 60_000
-LEAVES_OPENED = 900
+LEAVES_OPENED = 180
+#: Most numbers held at once while distances are measured.
+BLOCK_NUMBERS = 1 << 21
 #: Vectors that a hyperplane's direction is drawn from, and how often its ends move.
 DIRECTION_ROWS, DIRECTION_STEPS = 256, 4
 
@@ -151,15 +154,33 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def distance(one: Column, other: Column) -> Column:
-    """Euclidean distance of two vectors of equal length, in double precision."""
+def nearest_rows(wanted: np.ndarray, vectors: np.ndarray, keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``vectors`` and Euclidean distances of the ``count`` nearest rows for each of ``wanted``, ties to smaller keys."""
+    order = np.argsort(keys, kind="stable")
+    vectors = vectors[order]
+    places, scores = [], []
+    step = max(BLOCK_NUMBERS // max(vectors.size, 1), 1)
+    for start in range(0, len(wanted), step):
+        apart = wanted[start : start + step, None, :] - vectors
+        score = np.sqrt((apart * apart).sum(axis=2))
+        first = np.argsort(score, axis=1, kind="stable")[:, :count]
+        places.append(order[first])
+        scores.append(np.take_along_axis(score, first, axis=1))
+    return np.concatenate(places), np.concatenate(scores)
 
-    def measure(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a, b in batches:
-            apart = _matrix(a) - _matrix(b) if len(a) else np.zeros((0, 1))
-            yield pa.array(np.sqrt((apart * apart).sum(axis=1)), pa.float64())
 
-    return F.arrow_udf(measure, "double")(one, other)
+def _answers(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The nearest ``count`` rows of one leaf for each query that opened it."""
+
+    def answer(asked: pa.Table, filed: pa.Table) -> pa.Table:
+        queries, keys = asked["query_key"].to_numpy(), filed["key"].to_numpy()
+        if not len(queries) or not len(keys):
+            return pa.table({"query_key": pa.array([], pa.int64()), "key": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        wanted, vectors = (_matrix(t["vector"].combine_chunks()) for t in (asked, filed))
+        places, scores = nearest_rows(wanted, vectors, keys, count)
+        return pa.table({"query_key": np.repeat(queries, places.shape[1]), "key": keys[places.ravel()], "score": scores.ravel()})
+
+    return answer
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, opened: int = LEAVES_OPENED) -> DataFrame:
@@ -202,16 +223,31 @@ def _nearest_keys(distinct: DataFrame, asked: DataFrame, k: int, opened: int) ->
     """For each distinct query vector its ``k + 1`` nearest rows, itself among them."""
     sample = distinct.orderBy(F.xxhash64("key"), "key").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
     forest = grow_forest(_matrix(sample.combine_chunks()) if len(sample) else np.zeros((0, 0)))
-    wanted = asked.select("query_key", F.col("vector").alias("wanted")).dropDuplicates(["query_key"])
-    places = wanted.withColumn("leaf", F.explode(_searched(forest, F.col("wanted"), opened)))
-    filed = distinct.select("key", "vector", F.explode(_filed(forest, F.col("vector"))).alias("leaf"))
-    # A candidate met in several trees has the same distance and key each time, so it takes one rank.
+    wanted = asked.select("query_key", "vector").dropDuplicates(["query_key"])
+    # Leaves have the same share of all rows as of the sample; rows and queries beyond its size go to further parts.
+    row_parts, query_parts = (-(-table.count() // SAMPLE_ROWS) or 1 for table in (distinct, wanted))
+    opened_leaves = F.explode(_searched(forest, F.col("vector"), opened)).alias("leaf")
+    every_row_part, every_query_part = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (row_parts, query_parts))
+    places = (
+        wanted.select("query_key", "vector", opened_leaves)
+        .withColumn("query_part", F.pmod(F.xxhash64("query_key"), F.lit(query_parts)).cast("int"))
+        .withColumn("row_part", every_row_part)
+    )
+    filed = (
+        distinct.select("key", "vector", F.explode(_filed(forest, F.col("vector"))).alias("leaf"))
+        .withColumn("row_part", F.pmod(F.xxhash64("key"), F.lit(row_parts)).cast("int"))
+        .withColumn("query_part", every_query_part)
+    )
+    place = ["leaf", "row_part", "query_part"]
+    found = places.groupBy(place).cogroup(filed.groupBy(place)).applyInArrow(
+        _answers(k + 1), "query_key long, key long, score double"
+    )
+    # A row met in several trees has the same distance and key each time, so it takes one rank.
     closest = Window.partitionBy("query_key").orderBy("score", "key")
     return (
-        places.join(filed.hint("merge"), "leaf")
-        .select("query_key", "key", distance(F.col("wanted"), F.col("vector")).alias("score"))
-        .withColumn("place", F.dense_rank().over(closest))
+        found.withColumn("place", F.dense_rank().over(closest))
         .where(F.col("place") <= k + 1)
+        .select("query_key", "key", "score")
         .distinct()
         .join(distinct.select("key", "members"), "key")
         .select("query_key", "score", F.explode("members").alias("vec_id"))

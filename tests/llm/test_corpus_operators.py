@@ -232,6 +232,23 @@ def test_neighbours_match_brute_force(spark):
         assert [v for _, v in mine] == order
 
 
+def test_neighbours_found_in_some_of_the_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_ROWS", 2000)
+    centres = np.random.default_rng(3).normal(size=(40, 16)) * 3
+    vectors = centres[np.arange(5000) % 40] + np.random.default_rng(4).normal(size=(5000, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 100 == 0, opened=12).collect():
+        found.setdefault(r["query_id"], {})[r["vec_id"]] = r["score"]
+    assert sorted(found) == list(range(0, 5000, 100)) and all(len(near) == 10 for near in found.values())
+    hits = 0
+    for query, near in found.items():
+        apart = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        assert all(score == pytest.approx(apart[key], rel=1e-14) for key, score in near.items())
+        hits += len(near.keys() & set(np.argsort(apart)[1:11].tolist()))
+    assert hits >= 0.9 * 10 * len(found)
+
+
 def test_classifiers_on_texts_not_learned_from():
     rng = random.Random(8)
     good = [_prose(rng, 80) for _ in range(300)]

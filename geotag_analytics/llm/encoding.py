@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: The vocabularies' split pattern; each match is encoded by itself.
@@ -43,28 +44,38 @@ def encoder(ranks: Ranks) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _shared_encoder(ranks: Ranks) -> Broadcast[tiktoken.Encoding]:
+    """The encoder, sent once to each executor and built once by each Python worker instead of once a task."""
+    return SparkSession.active().sparkContext.broadcast(encoder(ranks))
+
+
 def encode_texts(ranks: Ranks, text: Column) -> Column:
     """Token ids of each text; null counts as empty."""
+    shared = _shared_encoder(ranks)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = encoder(ranks)
+        # Earlier jobs leave memory with the worker that this one does not need.
+        pa.default_memory_pool().release_unused()
+        codec = shared.value
         for batch in batches:
             ids = [codec.encode_to_numpy(x.as_py() or "", disallowed_special=()) for x in batch]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.concatenate(ids) if ids else np.zeros(0)
-            yield pa.ListArray.from_arrays(offsets, flat.astype(np.int32))
+            flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+            del ids
+            yield pa.ListArray.from_arrays(offsets, flat.view(np.int32))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
 
 def decode_ids(ranks: Ranks, ids: Column) -> Column:
     """The tokens' bytes, joined; these are the text's UTF-8 bytes."""
-    tokens = {rank: token for token, rank in ranks.items()}
+    shared = _shared_encoder(ranks)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = shared.value
         for batch in batches:
             rows = (() if x.values is None else x.values.to_numpy().tolist() for x in batch)
-            yield pa.array((b"".join(map(tokens.__getitem__, row)) for row in rows), pa.binary())
+            yield pa.array((codec.decode_bytes(row) for row in rows), pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
 

@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 100_000
 OVERLAP_CHARS = 2_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Texts handed to Python at once; Spark's usual 10,000 take hundreds of megabytes a task.
+BATCH_TEXTS = 500
 
 Ranks = dict[bytes, int]
 
@@ -143,8 +146,12 @@ def encode(docs: DataFrame, ranks: Ranks, chunk: int = CHUNK_CHARS, overlap: int
     """``doc_id`` and token ``ids`` of every row of ``docs``.
 
     A null or empty text has no tokens; repeated rows are encoded each; other
-    columns are not read.
+    columns are not read.  The session's Arrow batches are set to at most
+    ``BATCH_TEXTS`` rows, so that long texts and their ids fit in memory.
     """
+    settings = docs.sparkSession.conf
+    if not 0 < int(settings.get(BATCH_SETTING)) <= BATCH_TEXTS:
+        settings.set(BATCH_SETTING, BATCH_TEXTS)
     texts = docs.select("doc_id", "text")
     long = F.coalesce(F.length("text") > chunk, F.lit(False))
     short = texts.where(~long).select("doc_id", encode_texts(ranks, F.col("text")).alias("ids"))

@@ -111,15 +111,17 @@ def joined(found: list[np.ndarray], overlap: int) -> np.ndarray:
             group[np.isin(group, groups)] = groups[0]
         return alike
 
-    # Sets like an earlier pivot are in its group already, so only the others take a turn.
-    turn = np.ones(len(found), bool)
+    # Most sets are like one of the first few that are unlike each other, which makes large groups at once.
+    turn, compared = np.ones(len(found), bool), np.zeros(len(found), bool)
     for _ in range(PIVOTS):
         if not turn.any():
-            return group
+            break
         one = int(turn.argmax())
         at = np.minimum(np.searchsorted(found[one], every), sizes[one] - 1)
         turn &= ~unite(one, np.bincount(owner[found[one][at] == every], minlength=len(found)))
-    rest = np.flatnonzero(turn)
+        compared[one] = True
+    # Any other link between two groups has an end outside the largest one.
+    rest = np.flatnonzero(~compared & (group != np.bincount(group).argmax()))
     if len(rest):
         for one, common in zip(rest, overlaps([found[i] for i in rest], found)):
             unite(one, common)

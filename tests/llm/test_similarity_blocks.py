@@ -20,6 +20,21 @@ def test_overlaps_of_sets():
     assert comparison.overlaps(sets[:2], sets).tolist() == [[3, 2, 0, 0], [2, 4, 0, 0]]
 
 
+def test_groups_are_joined_by_links_between_later_members():
+    """Each set is like the next one along the line only, and the ends of the line come first."""
+    line = [np.arange(k, k + 100, dtype=np.uint64) for k in (0, 11, 22, 33)]
+    assert comparison.joined([line[0], line[3], line[1], line[2]], 80).tolist() == [0, 0, 0, 0]
+    assert comparison.joined([line[0], line[3], line[1]], 80).tolist() == [0, 1, 0]
+
+
+def test_chains_of_versions(spark):
+    """Windows that slide over made-up texts: only neighbours overlap enough."""
+    words = [[f"t{text}w{k}" for k in range(400)] for text in range(12)]
+    rows = [(text * 100 + place, " ".join(words[text][11 * shift : 11 * shift + 104])) for text in range(12) for place, shift in enumerate((0, 3, 6, 9, 1, 2, 4, 5, 7, 8))]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {key: key // 100 * 100 for key, _ in rows}
+
+
 def test_groups_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
     """Versions of one text, made up for the test, with few to many words changed."""
     rng = random.Random(5)

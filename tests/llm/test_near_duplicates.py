@@ -48,6 +48,14 @@ def test_groups_match_comparing_all_pairs(spark):
     assert found == [(k, len(sets[k]), group[k], group[k] == k) for k in range(len(texts))]
 
 
+def test_chains_of_versions(spark):
+    """Windows that slide over a text: only neighbours overlap enough, and the ends have the lowest ids."""
+    words = [[f"t{text}w{k}" for k in range(400)] for text in range(12)]
+    rows = [(text * 100 + place, " ".join(words[text][8 * shift : 8 * shift + 104])) for text in range(12) for place, shift in enumerate((0, 3, 6, 9, 1, 2, 4, 5, 7, 8))]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {key: key // 100 * 100 for key, _ in rows}
+
+
 def test_odd_rows(spark):
     text = "one two three four five six"
     rows = [(7, text), (7, text), (None, text), (None, "alone"), (None, None), (9, None)]

@@ -56,4 +56,4 @@ def live_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     # Progress belongs to both inputs together.
     root = f"{reports['table']}/{updates['table'].rstrip('/').split('/')[-2]}"
     where = [{name: source[name] for name in ("source", "pattern", "max_files")} for source in (reports, updates)]
-    return board.live_status_board(spark, *where, table=f"{root}/board", checkpoint=f"{root}/progress")
+    return board.live_status_board(spark, *where, table=f"{root}/board_v2", checkpoint=f"{root}/progress_v2")

@@ -1,107 +1,115 @@
 """A live board: how many reports stand in each status per district.
 
-Reports and status updates arrive as two streams, in any order.  One state per
-report holds its different rows and its latest update, so an update that comes
-before its report waits there.  When either changes what the report counts as,
-the change goes to the board: one off the old place, one on the new.
-
-Each batch adds up its changes and writes the whole board, which is small, as
-the next version.  A batch that is replayed after a failure starts from the
-version before it and replaces its own, so nothing is lost or counted twice.
+Reports and status updates arrive as two streams, in any order.  What they tell
+is kept beside the board: every different row of a report, and its latest update,
+so an update that comes before its report waits there.
+
+Each batch looks up what was known of the reports it touches.  It takes off the
+board what they counted as, adds what they count as now, and writes the whole
+board, which is small, as the next version.  A batch that is replayed after a
+failure starts from what the batches before it wrote and replaces its own
+version, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from geotag_analytics.functions import STATE_FLAGS, decode_state
 from geotag_analytics.operators.clean import clean_reports
-from geotag_analytics.streaming.jobs import file_stream, use_rocksdb_state
+from geotag_analytics.streaming.jobs import file_stream
 
 FIELDS = (*STATE_FLAGS, "count_reopen")
 BOARD = "district string, state string, complaint_count long, reopened_count long"
+#: What is known: ``row`` tells a report's different rows apart and is null for its latest update.
+KNOWN = "report string, row string, updated_at long, update_id long, district string, " + ", ".join(f"{name} double" for name in FIELDS)
+#: Batches after which everything known is written together again.
+GATHER_EVERY = 20
 
 
 def _events(reports: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both streams in one layout: ``row`` tells a report's different rows apart, ``updated_at`` marks an update."""
+    """Both streams in the layout of ``KNOWN``."""
     fields = [F.col(name).cast("double").alias(name) for name in FIELDS]
     whole = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
     rows = F.md5(F.to_json(F.struct(*reports.columns), whole))
+    number, text = F.lit(None).cast("long"), F.lit(None).cast("string")
     # Rows without an id get no updates, and each different one is a report of its own.
-    arrived = reports.withColumn("row", rows).select(
-        "record_id",
-        F.when(F.col("record_id").isNull(), F.col("row")).alias("unnamed"),
-        "row",
-        "district",
-        F.lit(None).cast("long").alias("updated_at"),
-        F.lit(None).cast("long").alias("update_id"),
-        *fields,
+    report = F.coalesce(F.col("record_id").cast("string"), "row").alias("report")
+    arrived = (
+        reports.withColumn("row", rows)
+        .where("district IS NOT NULL")
+        .select(report, "row", number.alias("updated_at"), number.alias("update_id"), "district", *fields)
     )
-    changed = updates.select(
-        "record_id",
-        F.lit(None).cast("string").alias("unnamed"),
-        F.lit(None).cast("string").alias("row"),
-        F.lit(None).cast("string").alias("district"),
+    changed = updates.where("record_id IS NOT NULL").select(
+        F.col("record_id").cast("string").alias("report"),
+        text.alias("row"),
         F.unix_micros("updated_at").alias("updated_at"),
         "update_id",
+        text.alias("district"),
         *fields,
     )
-    return arrived.unionByName(changed.where("record_id IS NOT NULL"))
-
-
-def _counted(known: dict) -> list[tuple]:
-    """What the rows of a report count as: district, status flags and reopen count after the latest update."""
-    latest = known["latest"][2:] if known["latest"] else [None] * len(FIELDS)
-    return sorted(
-        (
-            (district, *(old if new is None else new for old, new in zip(fields, latest)))
-            for district, *fields in known["rows"].values()
-            if district is not None
-        ),
-        key=repr,
+    return arrived.unionByName(changed)
+
+
+def _latest(events: DataFrame) -> DataFrame:
+    """Each different row of a report once, and its latest update."""
+    told = F.struct("updated_at", "update_id", "district", *FIELDS)
+    return events.groupBy("report", "row").agg(F.max(told).alias("told")).select("report", "row", "told.*")
+
+
+def _counted(known: DataFrame) -> DataFrame:
+    """The board of the reports in ``known``, each row with the fields that its latest update sets."""
+    known = _latest(known)
+    updates = known.where("row IS NULL").select("report", F.struct(*FIELDS).alias("latest"))
+    current = [F.coalesce(F.col(f"latest.{name}"), F.col(name)).alias(name) for name in FIELDS]
+    return (
+        known.where("row IS NOT NULL")
+        .join(updates, "report", "left")
+        .select("district", *current)
+        .groupBy("district", decode_state(list(STATE_FLAGS)).alias("state"))
+        .agg(F.count("*").alias("complaint_count"), F.count_if(F.col("count_reopen") > 0).alias("reopened_count"))
     )
 
 
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = json.loads(state.get[0]) if state.exists else {"rows": {}, "latest": None}
-    before = _counted(known)
-    for batch in batches:
-        whole = batch.astype(object).where(batch.notna(), None)
-        for row, district, updated_at, update_id, *fields in whole[["row", "district", "updated_at", "update_id", *FIELDS]].values.tolist():
-            if row is not None:
-                known["rows"][row] = [district, *fields]
-            elif known["latest"] is None or [int(updated_at), int(update_id)] > known["latest"][:2]:
-                known["latest"] = [int(updated_at), int(update_id), *fields]
-    state.update((json.dumps(known),))
-    after = _counted(known)
-    if before != after:
-        rows = [(*counted, change) for side, change in ((before, -1), (after, 1)) for counted in side]
-        yield pd.DataFrame(rows, columns=["district", *FIELDS, "change"])
+def _known_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` told: the last gathered copy and the news after it."""
+    try:
+        parts = spark.read.schema(f"{KNOWN}, gathered boolean, batch_id long").parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return spark.createDataFrame([], KNOWN)
+    last = parts.where("gathered").agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        parts = parts.where((F.col("batch_id") > last) | (F.col("gathered") & (F.col("batch_id") == last)))
+    else:
+        parts = parts.where("NOT gathered")
+    return parts.drop("gathered", "batch_id")
 
 
 def _board_writer(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that writes the board as it is after a batch, under ``batch_id=<id>``."""
-
-    def write(changes: DataFrame, batch_id: int) -> None:
-        reopened = F.when(F.col("count_reopen") > 0, F.col("change")).otherwise(0)
-        moved = changes.select(
-            "district", decode_state(list(STATE_FLAGS)).alias("state"), F.col("change").alias("complaint_count"), reopened.alias("reopened_count")
-        )
+    path = f"{table}_known"
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        told = f"{path}/gathered=false/batch_id={batch_id}"
+        _latest(events).write.mode("overwrite").parquet(told)
+        news, earlier = spark.read.schema(KNOWN).parquet(told), _known_before(spark, path, batch_id)
+        touched = earlier.join(news.select("report").distinct(), "report", "left_semi")
+        before = _counted(touched).withColumns({name: -F.col(name) for name in ("complaint_count", "reopened_count")})
         board = (
             read_board(spark, table, batch_id)
-            .unionByName(moved)
+            .unionByName(before)
+            .unionByName(_counted(touched.unionByName(news)))
             .groupBy("district", "state")
             .agg(F.sum("complaint_count").alias("complaint_count"), F.sum("reopened_count").alias("reopened_count"))
             .where("complaint_count > 0")
         )
         board.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if batch_id % GATHER_EVERY == GATHER_EVERY - 1:
+            _latest(earlier.unionByName(news)).write.mode("overwrite").parquet(f"{path}/gathered=true/batch_id={batch_id}")
 
     return write
 
@@ -127,14 +135,9 @@ def live_status_board(spark: SparkSession, reports: dict, updates: dict, table:
     not on the board, repeated rows and updates count once, and the board does
     not depend on the order of arrival.
     """
-    use_rocksdb_state(spark)
     events = _events(clean_reports(file_stream(spark, **reports)), file_stream(spark, **updates))
-    fields = ", ".join(f"{name} double" for name in FIELDS)
-    changes = events.groupBy("record_id", "unnamed").applyInPandasWithState(
-        _changes, f"district string, {fields}, change long", "known string", "update", GroupStateTimeout.NoTimeout
-    )
     query = (
-        changes.writeStream.outputMode("update")
+        events.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_board_writer(spark, table))
         .trigger(availableNow=True)

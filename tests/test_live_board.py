@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from geotag_analytics.operators.clean import clean_reports
 from geotag_analytics.operators.updates import apply_updates
+from geotag_analytics.streaming import board
 from geotag_analytics.streaming.board import live_status_board, read_board
 from tests.helpers import rows_equal
 
@@ -59,5 +60,25 @@ def test_reports_without_id(spark, scratch):
     _arrive(reports, f"{scratch}/reports", "a")
     _arrive(updates, f"{scratch}/updates", "a")
     where = [{"source": f"{scratch}/{t}", "pattern": None, "max_files": 1} for t in ("reports", "updates")]
-    board = live_status_board(spark, *where, table=f"{scratch}/board", checkpoint=f"{scratch}/progress")
-    assert [(r["district"], r["complaint_count"], r["reopened_count"]) for r in board.collect()] == [("north", 2, 0)]
+    found = live_status_board(spark, *where, table=f"{scratch}/board", checkpoint=f"{scratch}/progress")
+    assert [(r["district"], r["complaint_count"], r["reopened_count"]) for r in found.collect()] == [("north", 2, 0)]
+
+
+def test_batches_after_a_gathered_copy(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(board, "GATHER_EVERY", 2)
+    reports, updates = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("complaint_reports", "report_updates"))
+    for part in range(4):
+        _arrive(reports.where(F.pmod("record_id", F.lit(4)) == part), f"{scratch}/reports", str(part))
+        _arrive(updates.where(F.pmod("update_id", F.lit(4)) == part), f"{scratch}/updates", str(part))
+    where = [{"source": f"{scratch}/{t}", "pattern": None, "max_files": 1} for t in ("reports", "updates")]
+    found = live_status_board(spark, *where, table=f"{scratch}/board", checkpoint=f"{scratch}/progress")
+    assert rows_equal(found.collect(), _expected(reports, updates))[0]
+
+
+def test_reports_are_counted_without_python(spark, scratch):
+    """A call of Python for each report would take hours for millions of them."""
+    rows = spark.createDataFrame([("1", None, 5, 2, None, 1.0, 0.0, 0.0, 1.0), ("1", "a", None, None, "north", 0.0, 0.0, 1.0, 0.0)], board.KNOWN)
+    board._board_writer(spark, f"{scratch}/board")(rows, 0)
+    assert [tuple(r)[2:] for r in read_board(spark, f"{scratch}/board").collect()] == [(1, 1)]
+    plan = board._counted(rows)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan

@@ -27,12 +27,22 @@ from geotag_analytics.session import checkpointed
 EXACT = "decimal(38,0)"
 
 
+def _merged(side: DataFrame) -> DataFrame:
+    """A side to be joined by merging.
+
+    The tables of a round lie in few partitions.  If it is one, as ``coalesce``
+    tells the planner, a merge needs no shuffle.  Broadcasts would pass through
+    the driver several times a round.
+    """
+    return side.hint("merge")
+
+
 def _indexed_edges(graph: TagGraph) -> DataFrame:
     """Edges on integer node indices (a <= b) with exact weights."""
     idx = graph.nodes.select("id", "idx")
     a = idx.withColumnRenamed("id", "source").withColumnRenamed("idx", "a")
     b = idx.withColumnRenamed("id", "target").withColumnRenamed("idx", "b")
-    e = graph.edges.join(a, "source").join(b, "target")
+    e = graph.edges.join(_merged(a), "source").join(_merged(b), "target")
     return e.select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("weight").cast(EXACT).alias("w")
     )
@@ -41,7 +51,7 @@ def _indexed_edges(graph: TagGraph) -> DataFrame:
 def _degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("a", "b")).alias("v"), "w")
     k = ends.groupBy("v").agg(F.sum("w").cast(EXACT).alias("k"))
-    return vertices.join(k, "v", "left").select("v", F.coalesce("k", F.lit(0).cast(EXACT)).alias("k"))
+    return vertices.join(_merged(k), "v", "left").select("v", F.coalesce("k", F.lit(0).cast(EXACT)).alias("k"))
 
 
 def modularity_scaled(
@@ -51,13 +61,13 @@ def modularity_scaled(
     ca = assign.withColumnRenamed("v", "a").withColumnRenamed("c", "ca")
     cb = assign.withColumnRenamed("v", "b").withColumnRenamed("c", "cb")
     inner = (
-        edges.join(ca, "a").join(cb, "b").where(F.col("ca") == F.col("cb"))
+        edges.join(_merged(ca), "a").join(_merged(cb), "b").where(F.col("ca") == F.col("cb"))
         .groupBy(F.col("ca").alias("c")).agg(F.sum("w").alias("L"))
     )
-    tot = assign.join(degrees, "v").groupBy("c").agg(F.sum("k").alias("D"))
+    tot = assign.join(_merged(degrees), "v").groupBy("c").agg(F.sum("k").alias("D"))
     four_m = F.lit(4 * m).cast(EXACT)
     value = (
-        tot.join(inner, "c", "left")
+        tot.join(_merged(inner), "c", "left")
         .select((four_m * F.coalesce("L", F.lit(0).cast(EXACT)) - F.col("D") * F.col("D")).alias("q"))
         .agg(F.sum("q").alias("q"))
         .first()["q"]
@@ -74,16 +84,16 @@ def _candidate_moves(assign: DataFrame, arcs: DataFrame, degrees: DataFrame, m:
     """
     two_m = F.lit(2 * m).cast(EXACT)
     zero = F.lit(0).cast(EXACT)
-    members = assign.join(degrees, "v")
+    members = assign.join(_merged(degrees), "v")
     tot = members.groupBy("c").agg(F.sum("k").alias("D"))
-    me = members.join(tot, "c").select(
+    me = members.join(_merged(tot), "c").select(
         F.col("v").alias("u"), F.col("c").alias("cu"), "k", F.col("D").alias("d_own")
     )
     cx = assign.select(F.col("v").alias("x"), F.col("c").alias("cx"))
-    links = arcs.join(cx, "x").groupBy("u", "cx").agg(F.sum("w").alias("kin"))
+    links = arcs.join(_merged(cx), "x").groupBy("u", "cx").agg(F.sum("w").alias("kin"))
     scored = (
-        links.join(me, "u")
-        .join(tot.select(F.col("c").alias("cx"), F.col("D").alias("d_other")), "cx")
+        links.join(_merged(me), "u")
+        .join(_merged(tot.select(F.col("c").alias("cx"), F.col("D").alias("d_other"))), "cx")
         .select(
             "u", "cu", "cx", "kin", "k", "d_own",
             (two_m * F.col("kin") - F.col("k") * F.col("d_other")).alias("score"),
@@ -105,7 +115,7 @@ def _candidate_moves(assign: DataFrame, arcs: DataFrame, degrees: DataFrame, m:
 
 def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
     return (
-        assign.join(moves.select("v", "to"), "v", "left")
+        assign.join(_merged(moves.select("v", "to")), "v", "left")
         .select("v", F.coalesce("to", "c").alias("c"))
     )
 
@@ -120,8 +130,8 @@ def _disjoint_moves(moves: DataFrame) -> DataFrame:
     touched = moves.select("v", "gain", F.explode(F.array(F.col("c"), F.col("to"))).alias("community"))
     best = touched.groupBy("community").agg(F.max_by("v", rank).alias("best_v"))
     return (
-        moves.join(best.select(F.col("community").alias("c"), F.col("best_v").alias("best_from")), "c")
-        .join(best.select(F.col("community").alias("to"), F.col("best_v").alias("best_to")), "to")
+        moves.join(_merged(best.select(F.col("community").alias("c"), F.col("best_v").alias("best_from"))), "c")
+        .join(_merged(best.select(F.col("community").alias("to"), F.col("best_v").alias("best_to"))), "to")
         .where((F.col("best_from") == F.col("v")) & (F.col("best_to") == F.col("v")))
         .select("v", "to")
     )
@@ -141,18 +151,20 @@ def _local_moving(
         .coalesce(pair_width)
         .cache()
     )
+    sides = arcs.coalesce(pair_width), degrees.coalesce(node_width)
     assign = checkpointed(vertices.select("v", F.col("v").alias("c")), node_width)
     moved = False
     # Every round raises the modularity, so the search ends by itself.
     while True:
         # A round's candidates are cached; only the carried assignment is
         # checkpointed, so lineage never spans more than one round.
-        moves = _candidate_moves(assign, arcs, degrees, m).cache()
+        assign = assign.coalesce(node_width)
+        moves = _candidate_moves(assign, *sides, m).cache()
         if moves.isEmpty():
             moves.unpersist()
             break
         moved = True
-        assign = checkpointed(_apply(assign, _disjoint_moves(moves)), node_width)
+        assign = checkpointed(_apply(assign, _disjoint_moves(moves.coalesce(node_width))), node_width)
         moves.unpersist()
     degrees.unpersist()
     arcs.unpersist()
@@ -163,7 +175,7 @@ def _contract(edges: DataFrame, assign: DataFrame) -> DataFrame:
     ca = assign.withColumnRenamed("v", "a").withColumnRenamed("c", "ca")
     cb = assign.withColumnRenamed("v", "b").withColumnRenamed("c", "cb")
     return (
-        edges.join(ca, "a").join(cb, "b")
+        edges.join(_merged(ca), "a").join(_merged(cb), "b")
         .groupBy(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b"))
         .agg(F.sum("w").alias("w"))
     )
@@ -183,15 +195,15 @@ def louvain_communities(graph: TagGraph) -> DataFrame:
             if not moved:
                 break
             membership = checkpointed(
-                membership.join(assign, "v").select("node", F.col("c").alias("v")), widths[0]
+                membership.join(_merged(assign), "v").select("node", F.col("c").alias("v")), widths[0]
             )
             edges = checkpointed(_contract(edges, assign), widths[1])
             vertices = checkpointed(assign.select(F.col("c").alias("v")).distinct(), widths[0])
     label = membership.groupBy("v").agg(F.min("node").alias("community"))
     return (
         graph.nodes.select("id", F.col("idx").alias("node"))
-        .join(membership, "node")
-        .join(label, "v")
+        .join(_merged(membership), "node")
+        .join(_merged(label), "v")
         .select("id", F.col("community").cast("bigint").alias("community"))
     )
 
@@ -204,6 +216,6 @@ def modularity(graph: TagGraph, communities: DataFrame) -> float:
     if m == 0:
         return 0.0
     vertices = graph.nodes.select(F.col("idx").alias("v"))
-    assign = graph.nodes.join(communities, "id").select(F.col("idx").alias("v"), F.col("community").alias("c"))
+    assign = graph.nodes.join(_merged(communities), "id").select(F.col("idx").alias("v"), F.col("community").alias("c"))
     scaled = modularity_scaled(assign, edges, _degrees(vertices, edges), m)
     return scaled / (4.0 * m * m)

@@ -1,11 +1,11 @@
-"""Louvain communities (Blondel et al., 2008) as deterministic DataFrame rounds.
+"""Louvain communities (Blondel et al., 2008) as deterministic rounds of keyed sums and joins.
 
 Modularity is weighted with resolution 1: Q = sum over communities c of
 L_c / m - (D_c / 2m)^2, where m is the total edge weight (a self-loop once),
 L_c the weight inside c and D_c the summed weighted degree (a self-loop
-twice).  All gains are kept as exact integers scaled by 2m^2 (decimal(38, 0)),
-so ties are real ties and every run on any partitioning picks the same moves:
-the best community by gain, ties to the lowest community index.
+twice).  All gains are kept as exact integers scaled by 2m^2, so ties are real
+ties and every run on any partitioning picks the same moves: the best community
+by gain, ties to the lowest community index.
 
 Each round computes every node's best positive move and makes those moves
 that are the best move touching both their source and their target
@@ -18,11 +18,14 @@ of two communities can raise modularity any more.
 
 from __future__ import annotations
 
+from operator import add
+
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotag_analytics.graph.build import TagGraph
-from geotag_analytics.session import checkpointed
+from geotag_analytics.session import checkpoint_dir
 
 EXACT = "decimal(38,0)"
 
@@ -65,135 +68,127 @@ def modularity_scaled(
     return int(value or 0)
 
 
-def _candidate_moves(assign: DataFrame, arcs: DataFrame, degrees: DataFrame, m: int) -> DataFrame:
-    """Per node that can gain: (v, c, to, gain) with gain = 2m^2 * delta Q of moving alone.
+def _stored(table: RDD) -> RDD:
+    """``table`` kept for the steps that follow, which no longer depend on how it was made."""
+    table.persist().checkpoint()
+    table.count()
+    return table
+
+
+def _best_moves(members: RDD, ties: RDD, m: int, widths: tuple[int, int]) -> RDD:
+    """``(v, (c, to, gain))`` for every node that can gain, with gain = 2m^2 * delta Q of moving alone.
 
     For node u with weighted degree k in community cu, joining community X
     scores 2m * kin(u, X) - k * D'(X), with D' the summed degree of X without
-    u; the move gains best - own.  One aggregate per node finds both.
+    u; the move gains best - own.
     """
-    two_m = F.lit(2 * m).cast(EXACT)
-    zero = F.lit(0).cast(EXACT)
-    members = assign.join(degrees, "v")
-    tot = members.groupBy("c").agg(F.sum("k").alias("D"))
-    me = members.join(tot, "c").select(
-        F.col("v").alias("u"), F.col("c").alias("cu"), "k", F.col("D").alias("d_own")
-    )
-    cx = assign.select(F.col("v").alias("x"), F.col("c").alias("cx"))
-    links = arcs.join(cx, "x").groupBy("u", "cx").agg(F.sum("w").alias("kin"))
-    scored = (
-        links.join(me, "u")
-        .join(tot.select(F.col("c").alias("cx"), F.col("D").alias("d_other")), "cx")
-        .select(
-            "u", "cu", "cx", "kin", "k", "d_own",
-            (two_m * F.col("kin") - F.col("k") * F.col("d_other")).alias("score"),
-        )
-    )
-    other = F.col("cx") != F.col("cu")
-    per_node = scored.groupBy("u", "cu", "k", "d_own").agg(
-        F.max_by(F.when(other, F.col("cx")), F.when(other, F.struct(F.col("score"), -F.col("cx")))).alias("to"),
-        F.max(F.when(other, F.col("score"))).alias("best"),
-        F.sum(F.when(~other, F.col("kin"))).alias("kin_own"),
-    )
-    own = two_m * F.coalesce(F.col("kin_own"), zero) - F.col("k") * (F.col("d_own") - F.col("k"))
-    return (
-        per_node.withColumn("own", own)
-        .where(F.col("best") > F.col("own"))
-        .select(F.col("u").alias("v"), F.col("cu").alias("c"), "to", (F.col("best") - F.col("own")).alias("gain"))
-    )
+    node_width, pair_width = widths
 
+    def toward(row):
+        x, ((u, k, w), (c, _)) = row
+        return (u, k, c), (w, u == x)
 
-def _apply(assign: DataFrame, moves: DataFrame) -> DataFrame:
-    return (
-        assign.join(moves.select("v", "to"), "v", "left")
-        .select("v", F.coalesce("to", "c").alias("c"))
-    )
+    def scored(row):
+        c, ((u, k, kin, own), total) = row
+        if own:
+            return u, ((2 * m * kin - k * (total - k), c), None)
+        return u, (None, (2 * m * kin - k * total, -c))
+
+    def better(one, other):
+        return one[0] or other[0], max(filter(None, (one[1], other[1])), default=None)
 
+    def gained(row):
+        v, ((own, c), best) = row
+        return [(v, (c, -best[1], best[0] - own))] if best and best[0] > own else []
 
-def _disjoint_moves(moves: DataFrame) -> DataFrame:
-    """Moves that are the best move touching both their source and their target community.
+    totals = members.values().reduceByKey(add, node_width)
+    links = ties.join(members, pair_width).map(toward).reduceByKey(lambda a, b: (a[0] + b[0], a[1] or b[1]), pair_width)
+    links = links.map(lambda row: (row[0][2], (*row[0][:2], *row[1])))
+    return links.join(totals, pair_width).map(scored).reduceByKey(better, node_width).flatMap(gained)
+
+
+def _disjoint_moves(moves: RDD, width: int) -> RDD:
+    """``(v, to)`` of the moves that are the best move touching both their source and their target community.
 
     Two kept moves never share a community, so their modularity gains add up
     exactly; the round's single best move is always kept.
     """
-    rank = F.struct(F.col("gain"), -F.col("v"))
-    touched = moves.select("v", "gain", F.explode(F.array(F.col("c"), F.col("to"))).alias("community"))
-    best = touched.groupBy("community").agg(F.max_by("v", rank).alias("best_v"))
-    return (
-        moves.join(best.select(F.col("community").alias("c"), F.col("best_v").alias("best_from")), "c")
-        .join(best.select(F.col("community").alias("to"), F.col("best_v").alias("best_to")), "to")
-        .where((F.col("best_from") == F.col("v")) & (F.col("best_to") == F.col("v")))
-        .select("v", "to")
-    )
 
+    def touched(row):
+        v, (c, to, gain) = row
+        return [(c, (gain, -v, to)), (to, (gain, -v, to))]
 
-def _local_moving(
-    vertices: DataFrame, edges: DataFrame, m: int, widths: tuple[int, int]
-) -> tuple[DataFrame, bool]:
+    best = moves.flatMap(touched).reduceByKey(max, width)
+    wins = best.map(lambda row: ((-row[1][1], row[1][2]), 1)).reduceByKey(add, width)
+    return wins.filter(lambda row: row[1] == 2).keys()
+
+
+def _local_moving(vertices: RDD, edges: RDD, m: int, widths: tuple[int, int]) -> tuple[RDD, bool]:
+    """``(v, (c, k))``, the community and weighted degree of each node, and whether any node moved."""
     node_width, pair_width = widths
-    # Both are one step from the checkpointed edges, so caching them is enough:
-    # a lost block is recomputed from the checkpoint, not from the reports.
-    degrees = _degrees(vertices, edges).coalesce(node_width).cache()
-    loopless = edges.where(F.col("a") != F.col("b"))
-    arcs = (
-        loopless.select(F.col("a").alias("u"), F.col("b").alias("x"), "w")
-        .unionByName(loopless.select(F.col("b").alias("u"), F.col("a").alias("x"), "w"))
-        .coalesce(pair_width)
-        .cache()
-    )
-    assign = checkpointed(vertices.select("v", F.col("v").alias("c")), node_width)
+    ends = edges.flatMap(lambda edge: [(edge[0], edge[2]), (edge[1], edge[2])])
+    degrees = _stored(vertices.map(lambda v: (v, 0)).union(ends).reduceByKey(add, node_width))
+    loopless = edges.filter(lambda edge: edge[0] != edge[1])
+    arcs = loopless.flatMap(lambda edge: [(edge[0], (edge[1], edge[2])), (edge[1], (edge[0], edge[2]))])
+
+    def tied(row):
+        u, ((x, w), k) = row
+        return x, (u, k, w)
+
+    # A tie of no weight to itself leads each node to its own community.
+    ties = arcs.join(degrees, pair_width).map(tied)
+    ties = _stored(ties.union(degrees.map(lambda row: (row[0], (*row, 0)))).coalesce(pair_width))
+    members = _stored(degrees.map(lambda row: (row[0], row)))
     moved = False
     # Every round raises the modularity, so the search ends by itself.
     while True:
-        # A round's candidates are cached; only the carried assignment is
-        # checkpointed, so lineage never spans more than one round.
-        moves = _candidate_moves(assign, arcs, degrees, m).cache()
+        moves = _disjoint_moves(_best_moves(members, ties, m, widths), node_width).persist()
         if moves.isEmpty():
-            moves.unpersist()
             break
         moved = True
-        assign = checkpointed(_apply(assign, _disjoint_moves(moves)), node_width)
+        last, members = members, _stored(
+            members.leftOuterJoin(moves, node_width).mapValues(lambda row: row[0] if row[1] is None else (row[1], row[0][1]))
+        )
+        last.unpersist()
         moves.unpersist()
-    degrees.unpersist()
-    arcs.unpersist()
-    return assign, moved
+    for table in (moves, ties, degrees):
+        table.unpersist()
+    return members, moved
 
 
-def _contract(edges: DataFrame, assign: DataFrame) -> DataFrame:
-    ca = assign.withColumnRenamed("v", "a").withColumnRenamed("c", "ca")
-    cb = assign.withColumnRenamed("v", "b").withColumnRenamed("c", "cb")
-    return (
-        edges.join(ca, "a").join(cb, "b")
-        .groupBy(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b"))
-        .agg(F.sum("w").alias("w"))
-    )
+def _contract(edges: RDD, members: RDD, width: int) -> RDD:
+    """Edges between communities, those within one as a self-loop."""
+
+    def from_community(row):
+        _, ((b, w), (c, _)) = row
+        return b, (c, w)
+
+    def between(row):
+        _, ((one, w), (other, _)) = row
+        return (min(one, other), max(one, other)), w
+
+    half = edges.map(lambda edge: (edge[0], edge[1:])).join(members, width).map(from_community)
+    return half.join(members, width).map(between).reduceByKey(add, width).map(lambda row: (*row[0], row[1]))
 
 
 def louvain_communities(graph: TagGraph) -> DataFrame:
     """(id, community) for every node; community is the lowest node index of its members."""
-    widths = (graph.node_partitions, graph.pair_partitions)
-    edges = checkpointed(_indexed_edges(graph), widths[1])
-    total = edges.agg(F.sum("w").alias("m")).first()["m"]
-    m = int(total or 0)
-    membership = checkpointed(graph.nodes.select(F.col("idx").alias("node"), F.col("idx").alias("v")), widths[0])
-    if m > 0:
-        vertices = membership.select("v")
-        while True:
-            assign, moved = _local_moving(vertices, edges, m, widths)
-            if not moved:
-                break
-            membership = checkpointed(
-                membership.join(assign, "v").select("node", F.col("c").alias("v")), widths[0]
-            )
-            edges = checkpointed(_contract(edges, assign), widths[1])
-            vertices = checkpointed(assign.select(F.col("c").alias("v")).distinct(), widths[0])
-    label = membership.groupBy("v").agg(F.min("node").alias("community"))
-    return (
-        graph.nodes.select("id", F.col("idx").alias("node"))
-        .join(membership, "node")
-        .join(label, "v")
-        .select("id", F.col("community").cast("bigint").alias("community"))
-    )
+    spark = graph.nodes.sparkSession
+    checkpoint_dir(spark)
+    node_width, pair_width = widths = graph.node_partitions, graph.pair_partitions
+    edges = _stored(_indexed_edges(graph).rdd.map(lambda edge: (edge["a"], edge["b"], int(edge["w"]))).coalesce(pair_width))
+    m = edges.map(lambda edge: edge[2]).sum()
+    # The node that stands for each node of the graph at the present level, and that node.
+    membership = _stored(graph.nodes.select("idx", "idx").rdd.map(tuple).coalesce(node_width))
+    moved = m > 0
+    while moved:
+        members, moved = _local_moving(membership.keys().distinct(node_width), edges, m, widths)
+        if moved:
+            membership = _stored(membership.join(members, node_width).map(lambda row: (row[1][1][0], row[1][0])))
+            edges = _stored(_contract(edges, members, pair_width))
+    labels = membership.join(membership.reduceByKey(min, node_width), node_width).values()
+    labels = spark.createDataFrame(labels, "idx long, community long")
+    return graph.nodes.select("id", "idx").join(labels, "idx").select("id", "community")
 
 
 def modularity(graph: TagGraph, communities: DataFrame) -> float:

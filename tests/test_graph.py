@@ -108,3 +108,17 @@ def test_modularity_table(spark):
     alone = make_graph(spark, "abcdef", [("a", "b", 1)])
     none = graph_modularity(type(alone)(alone.nodes, alone.edges.where("false")), parts)
     assert [r["modularity"] for r in none.collect()] == [None]
+
+
+def test_joins_of_tables_do_not_grow_with_the_rounds(spark, monkeypatch):
+    """A join of small tables sends one of them through the driver, and the search of a long path has many rounds."""
+    frame, joins = type(spark.range(0)), []
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda self, *args, **kwargs: joins.append(self) or join(self, *args, **kwargs))
+    counts = []
+    for names in ("abc", "abcdefghijkl"):
+        joins.clear()
+        labels = louvain_communities(make_graph(spark, names, [(a, b, 1) for a, b in zip(names, names[1:])])).collect()
+        assert len(labels) == len(names)
+        counts.append(len(joins))
+    assert counts[0] == counts[1]
